@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablerecon.functions.columns import infer_keys
-from tablerecon.functions.values import same_value, within
+from tablerecon.functions.values import within
 from tablerecon.jobs import common
 from tablerecon.operators.keys import key_group_stats
+from tablerecon.operators.matching import max_matching
 from tablerecon.operators.profile import changed_columns, flag_counts, measure_drift
 from tablerecon.operators.tolerance import (
     MATCH,
@@ -341,3 +342,11 @@ SELECT side, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS key_gro
        CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeated_groups, CAST(max(n) AS BIGINT) AS largest_group
 FROM g GROUP BY side
 """
+
+
+def optimal_tolerance_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per journal, the size of a maximum one-to-one matching of legacy to
+    rebuilt lines with equal account_id and amount and amount_base within
+    0.01; rank pairing can find fewer pairs."""
+    e, a = common.postings(spark, data_dir)
+    return max_matching(e, a, "journal_ref", ["account_id"], ["amount", "amount_base"], common.TOLERANCE)
