@@ -165,9 +165,28 @@ def _canonical_type(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
+def _mark_nulls(col: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(
+            col, lambda x: F.struct(x.isNull().alias("n"), _mark_nulls(x, dtype.elementType).alias("v"))
+        )
+    if isinstance(dtype, T.StructType):
+        parts = []
+        for i, f in enumerate(dtype.fields):
+            parts.append(col[f.name].isNull().alias(f"n{i}"))
+            parts.append(_mark_nulls(col[f.name], f.dataType).alias(f"v{i}"))
+        return F.struct(*parts)
+    return col
+
+
 def hashable(col: Column, dtype: T.DataType) -> Column:
-    """A form of the value whose hash is equal exactly when values are equal."""
-    return normalize_zero(canonical(col, dtype), _canonical_type(dtype))
+    """A form of the value whose hash is equal exactly when values are equal
+    (up to hash collisions). Spark's hashes skip NULLs, so ``[a, NULL]`` would
+    hash like ``[a]``; every NULL, at any depth, is therefore paired with an
+    explicit flag. -0.0 becomes 0.0 and maps take their canonical form."""
+    ctype = _canonical_type(dtype)
+    v = normalize_zero(canonical(col, dtype), ctype)
+    return F.struct(col.isNull().alias("n"), _mark_nulls(v, ctype).alias("v"))
 
 
 def check_tolerance(tolerance: float) -> float:

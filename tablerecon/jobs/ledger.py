@@ -173,3 +173,17 @@ r AS (SELECT side, CAST(row_number() OVER (PARTITION BY side ORDER BY rows DESC,
              account_id, CAST(rows AS BIGINT) AS rows, CAST(rows AS DOUBLE) / total AS share FROM g)
 SELECT * FROM r WHERE group_rank <= 10
 """
+
+
+_POSTING_COLUMN_NAMES = [
+    "posting_id", "batch_id", "journal_ref", "line_no", "account_id", "entry_type", "currency", "amount",
+    "fx_rate", "amount_base", "units", "value_date", "posted_at", "memo", "tags", "source",
+]
+COLUMN_PROFILE_COMPARE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       CAST((SELECT count({c}) FROM postings_legacy) AS BIGINT) AS expected_non_null,
+       CAST((SELECT count({c}) FROM postings_rebuilt) AS BIGINT) AS actual_non_null,
+       CAST((SELECT count(DISTINCT {c}) FROM postings_legacy) AS BIGINT) AS expected_distinct,
+       CAST((SELECT count(DISTINCT {c}) FROM postings_rebuilt) AS BIGINT) AS actual_distinct"""
+    for c in _POSTING_COLUMN_NAMES
+)

@@ -350,3 +350,87 @@ def optimal_tolerance_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     0.01; rank pairing can find fewer pairs."""
     e, a = common.postings(spark, data_dir)
     return max_matching(e, a, "journal_ref", ["account_id"], ["amount", "amount_base"], common.TOLERANCE)
+
+
+def _unpivot_sql(source: str, columns: list[str], template: str) -> str:
+    return "\nUNION ALL\n".join(template.format(c=c, source=source) for c in columns)
+
+
+TOLERANCE_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"""SELECT CAST({t!r} AS DOUBLE) AS tolerance,
+       CAST(count(*) FILTER (WHERE status = 'match') AS BIGINT) AS "match",
+       CAST(count(*) FILTER (WHERE status = 'mismatch') AS BIGINT) AS mismatch,
+       CAST(count(*) FILTER (WHERE status = 'only_expected') AS BIGINT) AS only_expected,
+       CAST(count(*) FILTER (WHERE status = 'only_actual') AS BIGINT) AS only_actual
+FROM ({pairing_sql("postings_legacy", "postings_rebuilt", ["posting_id"], ["amount", "amount_base"], _POSTING_NUMERIC, repr(t))})"""
+    for t in SWEEP_TOLERANCES
+)
+COLUMN_MISMATCH_COUNTS_SQL = f"WITH c AS ({TOLERANCE_COMPARE_SQL})\n" + _unpivot_sql(
+    "c",
+    POSTING_VALUE_COLUMNS,
+    "SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE status IN ('match', 'mismatch')) AS BIGINT) AS paired_rows, "
+    "CAST(count(*) FILTER (WHERE status IN ('match', 'mismatch') AND NOT {c}_equal) AS BIGINT) AS mismatched FROM {source}",
+)
+CHANGED_COLUMNS_PER_KEY_SQL = f"""
+WITH c AS ({TOLERANCE_COMPARE_SQL})
+SELECT posting_id, pair_rank,
+       list_filter([{", ".join(f"CASE WHEN NOT {c}_equal THEN '{c}' END" for c in POSTING_VALUE_COLUMNS)}], lambda x: x IS NOT NULL) AS changed_columns
+FROM c WHERE status = 'mismatch'
+"""
+PRECISION_LOSS_PAIRS_SQL = f"""
+WITH c AS ({TOLERANCE_COMPARE_SQL})
+SELECT posting_id, pair_rank, 'posted_at_ms' AS kind FROM c
+WHERE status IN ('match', 'mismatch') AND posted_at_expected IS DISTINCT FROM posted_at_actual
+  AND posted_at_actual = date_trunc('millisecond', posted_at_expected)
+UNION ALL
+SELECT posting_id, pair_rank, 'units_double' FROM c
+WHERE status IN ('match', 'mismatch') AND units_expected IS DISTINCT FROM units_actual
+  AND CAST(units_actual AS HUGEINT) = CAST(CAST(units_expected AS DOUBLE) AS HUGEINT)
+"""
+_DRIFT = {
+    "amount": ("CAST(abs(amount_expected - amount_actual) AS DOUBLE)", "amount_expected IS NOT NULL AND amount_actual IS NOT NULL",
+               "amount_expected = amount_actual", "abs(amount_expected - amount_actual) <= 0.01"),
+    "fx_rate": ("abs(fx_rate_expected - fx_rate_actual)",
+                "fx_rate_expected IS NOT NULL AND fx_rate_actual IS NOT NULL AND NOT isnan(fx_rate_expected) AND NOT isnan(fx_rate_actual) AND NOT isinf(fx_rate_expected) AND NOT isinf(fx_rate_actual)",
+                "fx_rate_expected = fx_rate_actual", "abs(fx_rate_expected - fx_rate_actual) <= 0.01"),
+    "amount_base": ("abs(amount_base_expected - amount_base_actual)",
+                    "amount_base_expected IS NOT NULL AND amount_base_actual IS NOT NULL AND NOT isnan(amount_base_expected) AND NOT isnan(amount_base_actual) AND NOT isinf(amount_base_expected) AND NOT isinf(amount_base_actual)",
+                    "amount_base_expected = amount_base_actual", "abs(amount_base_expected - amount_base_actual) <= 0.01"),
+    "units": ("CAST(abs(CAST(units_expected AS HUGEINT) - CAST(units_actual AS HUGEINT)) AS DOUBLE)", "units_expected IS NOT NULL AND units_actual IS NOT NULL",
+              "units_expected = units_actual", "abs(CAST(units_expected AS HUGEINT) - CAST(units_actual AS HUGEINT)) <= 0.01"),
+}
+MEASURE_DRIFT_STATS_SQL = f"WITH c AS ({TOLERANCE_COMPARE_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{col}' AS column_name,
+       CAST(count(*) FILTER (WHERE status IN ('match', 'mismatch')) AS BIGINT) AS pairs,
+       CAST(count(*) FILTER (WHERE status IN ('match', 'mismatch') AND {ok}) AS BIGINT) AS comparable,
+       CAST(count(*) FILTER (WHERE status IN ('match', 'mismatch') AND {ok} AND {eq}) AS BIGINT) AS exactly_equal,
+       CAST(count(*) FILTER (WHERE status IN ('match', 'mismatch') AND {ok} AND NOT ({eq}) AND {near}) AS BIGINT) AS within_tolerance,
+       CAST(count(*) FILTER (WHERE status IN ('match', 'mismatch') AND {ok} AND NOT ({eq}) AND NOT ({near})) AS BIGINT) AS beyond_tolerance,
+       max({diff}) FILTER (WHERE status IN ('match', 'mismatch') AND {ok}) AS max_abs_diff
+FROM c"""
+    for col, (diff, ok, eq, near) in _DRIFT.items()
+)
+ACCOUNTS_MAPPED_COMPARE_SQL = """
+WITH e AS (SELECT account_id, holder_name, status, credit_limit, risk_score,
+                  row_number() OVER (PARTITION BY account_id ORDER BY holder_name, status, credit_limit, risk_score) AS r FROM accounts_legacy),
+a AS (SELECT account_id, holder_nm AS holder_name, status, credit_limit, risk_score,
+             row_number() OVER (PARTITION BY account_id ORDER BY holder_nm, status, credit_limit, risk_score) AS r FROM accounts_rebuilt),
+j AS (SELECT coalesce(e.account_id, a.account_id) AS account_id, CAST(coalesce(e.r, a.r) AS INTEGER) AS pair_rank,
+             e.holder_name AS holder_name_expected, a.holder_name AS holder_name_actual,
+             (e.r IS NOT NULL AND a.r IS NOT NULL AND e.holder_name IS NOT DISTINCT FROM a.holder_name) AS holder_name_equal,
+             e.status AS status_expected, a.status AS status_actual,
+             (e.r IS NOT NULL AND a.r IS NOT NULL AND e.status IS NOT DISTINCT FROM a.status) AS status_equal,
+             e.credit_limit AS credit_limit_expected, a.credit_limit AS credit_limit_actual,
+             (e.r IS NOT NULL AND a.r IS NOT NULL AND ((e.credit_limit IS NULL AND a.credit_limit IS NULL)
+               OR coalesce(abs(CAST(e.credit_limit AS DECIMAL(38,18)) - CAST(a.credit_limit AS DECIMAL(38,18))) <= 0.01, false))) AS credit_limit_equal,
+             e.risk_score AS risk_score_expected, a.risk_score AS risk_score_actual,
+             (e.r IS NOT NULL AND a.r IS NOT NULL AND (e.risk_score IS NOT DISTINCT FROM a.risk_score
+               OR coalesce(abs(e.risk_score - a.risk_score) <= 0.01, false))) AS risk_score_equal,
+             e.r IS NOT NULL AS ep, a.r IS NOT NULL AS ap
+      FROM e FULL OUTER JOIN a ON e.account_id = a.account_id AND e.r = a.r)
+SELECT account_id, pair_rank, holder_name_expected, holder_name_actual, holder_name_equal, status_expected, status_actual, status_equal,
+       credit_limit_expected, credit_limit_actual, credit_limit_equal, risk_score_expected, risk_score_actual, risk_score_equal,
+       CASE WHEN NOT ap THEN 'only_expected' WHEN NOT ep THEN 'only_actual'
+            WHEN holder_name_equal AND status_equal AND credit_limit_equal AND risk_score_equal THEN 'match' ELSE 'mismatch' END AS row_status
+FROM j
+"""

@@ -108,3 +108,10 @@ finite = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st
 def test_one_measure_verdict_equals_brute_force(spark, e, a):
     c = compare_with_tolerance(spark.createDataFrame(e, SCHEMA), spark.createDataFrame(a, SCHEMA), 0.01, keys=["k"])
     assert (c.filter("status != 'match'").count() == 0) == brute_force_one_measure(e, a, 0.01)
+
+
+def test_null_positions_change_the_fingerprint(spark):
+    schema = "a string, b string, xs array<string>"
+    left = spark.createDataFrame([("x", None, ["p", None]), (None, "y", [])], schema)
+    right = spark.createDataFrame([(None, "x", ["p"]), ("y", None, [None])], schema)
+    assert fingerprint_compare(left, right).first()["same"] is False
