@@ -189,6 +189,26 @@ def hashable(col: Column, dtype: T.DataType) -> Column:
     return F.struct(col.isNull().alias("n"), _mark_nulls(v, ctype).alias("v"))
 
 
+_JSON_EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
+def exact_text(col: Column, dtype: T.DataType) -> Column:
+    """A text form that is equal exactly when the values are equal: NaN is one
+    value, 0.0 equals -0.0, timestamps are instants (epoch microseconds),
+    nested values are JSON with NULLs kept, maps in canonical order. Used
+    to put columns of different types into one column for a single
+    aggregation."""
+    ctype = _canonical_type(dtype)
+    v = normalize_zero(canonical(col, dtype), ctype)
+    if isinstance(ctype, (T.ArrayType, T.StructType)):
+        return F.to_json(v, _JSON_EXACT)
+    if isinstance(ctype, T.BinaryType):
+        return F.hex(v)
+    if isinstance(ctype, T.TimestampType):
+        return F.unix_micros(v).cast("string")
+    return v.cast("string")
+
+
 def check_tolerance(tolerance: float) -> float:
     tol = float(tolerance)
     if tol != tol or tol < 0 or tol == float("inf"):

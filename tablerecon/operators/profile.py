@@ -14,6 +14,7 @@ from tablerecon.functions.values import (
     abs_difference_double,
     canonical,
     exact_difference,
+    exact_text,
     hashable,
     is_finite,
     normalize_zero,
@@ -37,19 +38,31 @@ def _unpivot(wide: DataFrame, names: list[str], fields: dict[str, str]) -> DataF
 def column_profile(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Per column: ``expected_non_null, actual_non_null, expected_distinct,
     actual_distinct`` (distinct non-null values; NaN is one value, 0.0 equals
-    -0.0, arrays and structs element by element)."""
+    -0.0, arrays and structs element by element).
+
+    Both tables are unpivoted to (side, column, exact text of the value),
+    grouped once to distinct values with their counts (partial aggregation
+    collapses repeats map-side) and then per (side, column): two shuffles,
+    where one distinct aggregate per column would replicate every row once
+    per column."""
     fields = list(expected.schema.fields)
     names = [f.name for f in fields]
-    cols = [canonical(F.col(f"`{f.name}`"), f.dataType).alias(f"c{i}") for i, f in enumerate(fields)]
-    u = tag_sides(expected.select(*cols), actual.select(*cols), [f"c{i}" for i in range(len(fields))])
-    s = F.col(SIDE)
-    aggs = []
-    for i in range(len(fields)):
-        c = F.col(f"c{i}")
-        for side, tag in ((0, "e"), (1, "a")):
-            aggs.append(F.count(F.when(s == side, c)).cast("bigint").alias(f"c{i}__{tag}n"))
-            aggs.append(F.count_distinct(F.when(s == side, c)).cast("bigint").alias(f"c{i}__{tag}d"))
-    wide = u.agg(*aggs)
+
+    def cells(df: DataFrame, side: int) -> DataFrame:
+        arr = F.array(*[F.struct(F.lit(i).alias("i"), exact_text(F.col(f"`{f.name}`"), f.dataType).alias("s")) for i, f in enumerate(fields)])
+        return df.select(F.lit(side).alias(SIDE), F.explode(arr).alias("x")).select(SIDE, "x.i", "x.s").filter(F.col("s").isNotNull())
+
+    u = cells(expected, 0).unionByName(cells(actual, 1))
+    per_value = u.groupBy(SIDE, "i", "s").agg(F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy(SIDE, "i").agg(F.sum("n").alias("nn"), F.count(F.lit(1)).alias("nd"))
+    wide = per_col.agg(
+        *[
+            F.coalesce(F.max(F.when((F.col(SIDE) == side) & (F.col("i") == i), F.col(col))), F.lit(0)).cast("bigint").alias(f"c{i}__{tag}")
+            for i in range(len(fields))
+            for side, prefix in ((0, "e"), (1, "a"))
+            for col, tag in (("nn", prefix + "n"), ("nd", prefix + "d"))
+        ]
+    )
     return _unpivot(
         wide,
         names,

@@ -30,6 +30,10 @@ ONLY_EXPECTED = "only_expected"
 ONLY_ACTUAL = "only_actual"
 STATUSES = (MATCH, MISMATCH, ONLY_EXPECTED, ONLY_ACTUAL)
 
+# Key groups estimated above this many rows are split across tasks; None
+# turns the estimate (one sampled scan of the key columns) off.
+DEFAULT_HOT_GROUP_ROWS = 2_000_000
+
 _S = "__tr_s"
 _ROW = "__tr_row"
 _RANK = "__tr_rank"
@@ -155,7 +159,7 @@ def compare_with_tolerance(
     carry: list[str] | None = None,
     order: list[str] | None = None,
     mapping: dict[str, str] | None = None,
-    hot_group_rows: int | None = None,
+    hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
     status_col: str = "status",
     rank_col: str = "pair_rank",
 ) -> DataFrame:
@@ -169,6 +173,9 @@ def compare_with_tolerance(
     - ``order``: ranking order within a key; by default the compared then the
       carried columns, each ascending with NaN above numbers and NULL last.
     - ``mapping``: expected name -> actual name, for schemas that drifted.
+    - ``hot_group_rows``: key groups estimated (from a sample of the key
+      columns) above this size are split across tasks; None skips the
+      estimate and sorts every key group in one task.
 
     Output: the keys, ``pair_rank``, then ``<c>_expected``, ``<c>_actual``
     and ``<c>_equal`` per compared column (``_equal`` never NULL and false

@@ -222,3 +222,13 @@ def _diff_totals(spark, sf001):
 
     e, a = common.postings(spark, sf001)
     return diff_side_totals(exact_diff(e, a)).collect()
+
+
+def test_mismatch_export_counts_what_it_wrote(spark, sf001, scratch):
+    rows = {r["folder"]: r["rows"] for r in batch.mismatch_export(spark, sf001, output_path=scratch).collect()}
+    s = exact_jobs.exact_summary(spark, sf001).first()
+    assert rows == {
+        "exact/expected": s["only_expected_rows"],
+        "exact/actual": s["only_actual_rows"],
+        "approx": tol_jobs.approx_mismatches(spark, sf001).count(),
+    }
