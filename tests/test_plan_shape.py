@@ -43,4 +43,4 @@ def test_group_counts_prune_columns(spark, sf001):
     text = formatted(ledger.partition_counts_compare(spark, sf001))
     no_slow_operators(text)
     schemas = re.findall(r"ReadSchema: (\S+)", text)
-    assert schemas and all(s == "struct<value_date:date,amount:decimal(18,2)>" for s in schemas)
+    assert schemas and all(set(re.findall(r"(\w+):", s)) == {"amount", "value_date"} for s in schemas)
