@@ -87,10 +87,14 @@ def pair_by_rank(
     for v in values:
         if v not in efields or v not in afields:
             raise ValueError(f"compared column {v!r} is missing on one side")
-    kcols = [f"__tr_k{i}" for i in range(len(keys))]
+    kcols = [f"__tr_k{i}" for i in range(len(keys))] or ["__tr_k0"]
 
     def prep(df: DataFrame, fields: dict, side: int) -> DataFrame:
         ks = [canonical(F.col(f"`{k}`"), fields[k].dataType).alias(kc) for k, kc in zip(keys, kcols)]
+        if not keys:
+            # No key: one group holding every row, under a constant key so
+            # that every join stays an equi-join.
+            ks = [F.lit(0).alias(kcols[0])]
         row = F.struct(*[F.col(f"`{v}`").alias(f"v{j}") for j, v in enumerate(values)])
         return df.select(*ks, F.lit(side).alias(_S), row.alias(_ROW))
 

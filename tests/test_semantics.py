@@ -175,3 +175,30 @@ def test_output_name_clash_is_reported(spark):
 def test_flags_are_never_null(spark):
     c = compare(spark, [("a", None), ("b", 1.0)], [("a", 1.0), ("c", 2.0)])
     assert c.filter(F.col("v_equal").isNull()).count() == 0
+
+
+def test_one_missing_row(spark):
+    schema = "id int not null, value string"
+    e = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema)
+    a = spark.createDataFrame([(1, "a"), (3, "c")], schema)
+    from tablerecon import compare_counts
+
+    c = compare_counts(e, a).first()
+    assert (c["expected_rows"], c["actual_rows"], c["passed"]) == (3, 2, False)
+    assert [tuple(r) for r in missing_rows(e, a).collect()] == [(2, "b")]
+    assert unexpected_rows(e, a).count() == 0
+
+
+def test_two_buckets_keyed_on_id(spark):
+    # Made-up pair: ids 0..999, a parity category and a value moved by 0.5
+    # on every tenth id and by 0.004 elsewhere.
+    base = spark.range(1000).select(
+        F.col("id"),
+        ((F.col("id") * 7919 % 10000) / F.lit(1e2)).alias("value"),
+        F.when(F.col("id") % 2 == 0, F.lit("A")).otherwise(F.lit("B")).alias("category"),
+    )
+    moved = base.withColumn("value", F.col("value") + F.when(F.col("id") % 10 == 0, F.lit(5e-1)).otherwise(F.lit(4e-3)))
+    c = compare_with_tolerance(base, moved, 0.01, keys=["id"])
+    assert dict(statuses(c)) == {"match": 900, "mismatch": 100}
+    by_bucket = compare_with_tolerance(base, moved, 0.01, keys=["category"], compare=["value"])
+    assert by_bucket.count() == 1000

@@ -33,3 +33,13 @@ def test_hot_key_path_with_null_keys(spark):
     local = compare_with_tolerance(e, a, 0.01, keys=["k"])
     split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=50)
     assert spark_bag(split) == spark_bag(local)
+
+
+def test_no_key_comparison_splits_without_a_cross_join(spark):
+    e = spark.range(400).select((F.col("id") % 37).cast("double").alias("v"))
+    a = spark.range(400).select(((F.col("id") * 11) % 37).cast("double").alias("v"))
+    local = compare_with_tolerance(e, a, 0.01, keys=[], hot_group_rows=None)
+    split = compare_with_tolerance(e, a, 0.01, keys=[], hot_group_rows=50)
+    assert spark_bag(split) == spark_bag(local)
+    text = split.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(split._jdf.queryExecution(), "formatted")
+    assert "NestedLoop" not in text and "Cartesian" not in text
