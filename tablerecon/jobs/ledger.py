@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.jobs import common
-from tablerecon.operators.counts import compare_group_counts
+from tablerecon.operators.counts import SIDE, compare_group_counts, tag_sides
 from tablerecon.operators.keys import largest_key_groups
 from tablerecon.operators.profile import approx_column_distinct, approx_quantiles, column_profile
 
@@ -187,3 +187,42 @@ COLUMN_PROFILE_COMPARE_SQL = "\nUNION ALL\n".join(
        CAST((SELECT count(DISTINCT {c}) FROM postings_rebuilt) AS BIGINT) AS actual_distinct"""
     for c in _POSTING_COLUMN_NAMES
 )
+
+
+LATE_AFTER_DAYS = 14
+
+
+def late_posting_compare(spark: SparkSession, data_dir: str, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per value_date on either side: lines, and lines booked more than
+    ``days`` days after their value date (posting day in UTC), on each side.
+    A migration that re-stamps booking times shows here as a shift of late
+    lines between dates. One aggregation pass over both sides."""
+    e, a = common.postings(spark, data_dir)
+    # Day numbers since 1970-01-01, the booking day taken in UTC whatever the
+    # session time zone.
+    posted_day = F.floor(F.unix_micros(F.col("posted_at")) / F.lit(86_400_000_000))
+    late = (posted_day - F.unix_date(F.col("value_date"))) > F.lit(days)
+    cols = [F.col("value_date"), late.alias("__tr_late")]
+    u = tag_sides(e.select(*cols), a.select(*cols), ["value_date", "__tr_late"])
+    s, lt = F.col(SIDE), F.col("__tr_late")
+    return u.groupBy("value_date").agg(
+        F.count_if(s == 0).cast("bigint").alias("expected_lines"),
+        F.count_if(s == 1).cast("bigint").alias("actual_lines"),
+        F.count_if((s == 0) & lt).cast("bigint").alias("expected_late"),
+        F.count_if((s == 1) & lt).cast("bigint").alias("actual_late"),
+    )
+
+
+LATE_POSTING_COMPARE_SQL = f"""
+WITH u AS (
+  SELECT value_date, date_diff('day', value_date, CAST(timezone('UTC', posted_at) AS DATE)) > {LATE_AFTER_DAYS} AS late, 0 AS s FROM postings_legacy
+  UNION ALL
+  SELECT value_date, date_diff('day', value_date, CAST(timezone('UTC', posted_at) AS DATE)) > {LATE_AFTER_DAYS}, 1 FROM postings_rebuilt
+)
+SELECT value_date,
+       CAST(count(*) FILTER (WHERE s = 0) AS BIGINT) AS expected_lines,
+       CAST(count(*) FILTER (WHERE s = 1) AS BIGINT) AS actual_lines,
+       CAST(count(*) FILTER (WHERE s = 0 AND late) AS BIGINT) AS expected_late,
+       CAST(count(*) FILTER (WHERE s = 1 AND late) AS BIGINT) AS actual_late
+FROM u GROUP BY value_date
+"""
