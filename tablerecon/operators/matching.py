@@ -18,6 +18,7 @@ reach Python.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left, bisect_right
 from collections import deque
 from decimal import Decimal
 
@@ -211,12 +212,56 @@ def max_matching(
                     return False
         return True
 
+    def candidate_edges(e: list, a: list, ei: list[int], ai: list[int], dim: int) -> list[tuple[int, int]]:
+        """Compatible (expected, actual) index pairs among ``ei`` x ``ai``,
+        found through sorted values of measure ``dim`` (binary search on the
+        tolerance window) instead of testing every pair. NULL and NaN values
+        of that measure only meet each other and are split on the next one."""
+        if not ei or not ai:
+            return []
+        if dim == len(specs):
+            # Equal in every measure, and distinct values: at most one each.
+            return [(i, j) for i in ei for j in ai if compatible(e[i], a[j])]
+        kind, bound = specs[dim]
+
+        def bucket(r):
+            if r[f"__n{dim}"]:
+                return "null"
+            if kind == "double" and r[f"__x{dim}"]:
+                return "nan"
+            return "num"
+
+        eb, ab = {}, {}
+        for i in ei:
+            eb.setdefault(bucket(e[i]), []).append(i)
+        for j in ai:
+            ab.setdefault(bucket(a[j]), []).append(j)
+        out = []
+        for special in ("null", "nan"):
+            out += candidate_edges(e, a, eb.get(special, []), ab.get(special, []), dim + 1)
+        en, an = eb.get("num", []), ab.get("num", [])
+        if en and an:
+            val = (lambda r: r[f"__v{dim}"]) if kind == "double" else (lambda r: int(r[f"__v{dim}"]))
+            an = sorted(an, key=lambda j: val(a[j]))
+            keys_a = [val(a[j]) for j in an]
+            for i in en:
+                v = val(e[i])
+                # A slightly wider window for doubles: rounding of v +- bound
+                # must not drop a candidate; compatible() decides exactly.
+                slack = (abs(v) + bound) * 1e-9 if kind == "double" else 0
+                lo = bisect_left(keys_a, v - bound - slack)
+                hi = bisect_right(keys_a, v + bound + slack)
+                for j in an[lo:hi]:
+                    if compatible(e[i], a[j]):
+                        out.append((i, j))
+        return out
+
     def solve_many(pdf: pd.DataFrame) -> pd.DataFrame:
         out_g, out_m = [], []
         for _, part in pdf.groupby(names, dropna=False, sort=False):
             e = part[part[SIDE] == 0].to_dict("records")
             a = part[part[SIDE] == 1].to_dict("records")
-            edges = [(i, j) for i, x in enumerate(e) for j, y in enumerate(a) if compatible(x, y)]
+            edges = candidate_edges(e, a, list(range(len(e))), list(range(len(a))), 0)
             m = _max_flow([int(x["__c"]) for x in e], [int(y["__c"]) for y in a], edges) if edges else 0
             out_g.append(part["__g"].iloc[0])
             out_m.append(int(m))

@@ -36,8 +36,12 @@ def brute(e, a):
     return best
 
 
-def test_matches_brute_force(spark):
-    rng = random.Random(7)
+import pytest
+
+
+@pytest.mark.parametrize("seed", [7, 11, 23])
+def test_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
     amts = [Decimal("1.00"), Decimal("1.01"), Decimal("1.02"), None]
     bases = [1.0, 1.005, 1.012, float("nan"), None]
     e, a = [], []
