@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from tablerecon.functions.values import (
     abs_difference_double,
-    canonical,
     exact_difference,
     exact_text,
     hashable,
     is_finite,
-    normalize_zero,
     within,
 )
 from tablerecon.operators.counts import SIDE, tag_sides

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon.functions.values import canonical
-from tablerecon.operators.counts import compare_group_counts
 from tablerecon.operators.exact import diff_side_totals
 from tablerecon.operators.tolerance import compare_with_tolerance, status_counts
 
