@@ -32,7 +32,7 @@ from tablerecon.operators.exact import bag_counts
 from tablerecon.operators.fingerprint import PRIME, _row_hash
 from tablerecon.plans.resume import path_exists
 
-CHUNK_PARTITIONS = 64
+CHUNK_PARTITIONS = 256
 
 
 def partition_report(expected: DataFrame, actual: DataFrame, by: str) -> DataFrame:

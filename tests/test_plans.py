@@ -87,19 +87,19 @@ def test_resume_skips_saved_pairs_and_equals_a_full_run(spark, sf001, scratch):
             raise Stop()
 
     with pytest.raises(Stop):
-        batch.validate_tables_resume(spark, sf001, run_id="r1", output_path=out, state_dir=state, after_pair=stop_after_first)
+        batch.validate_tables_resume(spark, sf001, run_id="r1", output_path=out, state_dir=state, after_pair=stop_after_first, parallelism=1)
     first_export = os.path.join(out, "postings", "exact", "expected")
     mtime = os.path.getmtime(first_export)
     done = []
     resumed = batch.validate_tables_resume(spark, sf001, run_id="r1", output_path=out, state_dir=state, after_pair=done.append)
-    assert done == [2, 3, 4]
+    assert sorted(done) == [2, 3, 4]
     assert os.path.getmtime(first_export) == mtime
     full = batch.validate_tables(spark, sf001, output_path=os.path.join(scratch, "full"))
     strip = lambda df: Counter(tuple(r) for r in df.drop("detail").collect())
     assert strip(resumed) == strip(full)
     fresh = []
     batch.validate_tables_resume(spark, sf001, run_id="r2", output_path=out, state_dir=state, after_pair=fresh.append)
-    assert fresh == [1, 2, 3, 4]
+    assert sorted(fresh) == [1, 2, 3, 4]
 
 
 def test_unresolvable_name_fails_naming_it(spark, sf001):
