@@ -30,7 +30,6 @@ SWEEP_TOLERANCES = [0.0, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 SKEWED_KEY_HOT_GROUP_ROWS = 1_000_000
 
 
-
 def pairing_sql(expected: str, actual: str, keys: list[str], compare: list[str], numeric: set[str], tolerance: str, status: str = "status") -> str:
     """SQL (DuckDB and Spark dialects alike) for a keyed rank-paired tolerance
     comparison: the statement of what :func:`compare_with_tolerance`

@@ -6,7 +6,7 @@ holding a large share of the rows is combined before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerecon.functions.values import canonical
@@ -89,8 +89,6 @@ def largest_key_groups(expected: DataFrame, actual: DataFrame, keys: list[str],
         top_side = g.filter(F.col(SIDE) == side).orderBy(*order).limit(top)
         parts.append(top_side)
     tops = parts[0].unionByName(parts[1])
-    from pyspark.sql import Window
-
     w = Window.partitionBy(SIDE).orderBy(*order)
     ranked = tops.withColumn("group_rank", F.row_number().over(w))
     # totals holds one row per side.
