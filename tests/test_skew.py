@@ -6,6 +6,11 @@ from tablerecon import compare_with_tolerance
 from tests.oracle import spark_bag
 
 
+def uses_pieces(df) -> bool:
+    text = df.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return "__tr_piece" in text
+
+
 def ledger_like(spark, n, side):
     # Made-up lines: key 0 holds about a third of all rows, with repeated
     # and NULL amounts so that ties cross piece boundaries.
@@ -23,6 +28,7 @@ def test_hot_key_path_equals_local_path(spark):
     a = ledger_like(spark, 2900, "actual")
     local = compare_with_tolerance(e, a, 0.01, keys=["acct"], compare=["amt"])
     split = compare_with_tolerance(e, a, 0.01, keys=["acct"], compare=["amt"], hot_group_rows=100)
+    assert uses_pieces(split) and not uses_pieces(local)
     assert spark_bag(split) == spark_bag(local)
     assert local.count() == 3000
 
@@ -32,6 +38,7 @@ def test_hot_key_path_with_null_keys(spark):
     a = spark.range(590).select(F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.lit(1)).cast("int").alias("k"), (F.col("id") % 7).cast("double").alias("v"))
     local = compare_with_tolerance(e, a, 0.01, keys=["k"])
     split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=50)
+    assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
 
 
@@ -40,6 +47,25 @@ def test_no_key_comparison_splits_without_a_cross_join(spark):
     a = spark.range(400).select(((F.col("id") * 11) % 37).cast("double").alias("v"))
     local = compare_with_tolerance(e, a, 0.01, keys=[], hot_group_rows=None)
     split = compare_with_tolerance(e, a, 0.01, keys=[], hot_group_rows=50)
+    assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
     text = split.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(split._jdf.queryExecution(), "formatted")
     assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_hot_key_path_with_nested_and_text_columns(spark):
+    # Made-up rows: one hot key, ordering over text, arrays, structs and NULLs.
+    def side(n, shift):
+        return spark.range(n).select(
+            F.when(F.col("id") % 4 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 9).cast("string"))).alias("k"),
+            F.when(F.col("id") % 13 == 0, F.lit(None)).otherwise(F.concat(F.lit("m"), (F.col("id") % 17).cast("string"))).alias("memo"),
+            F.array((F.col("id") % 5).cast("string"), F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.lit("x"))).alias("tags"),
+            F.struct((F.col("id") % 3).alias("a"), F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.lit("s")).alias("b")).alias("src"),
+            ((F.col("id") * 31 % 97) / F.lit(10.0) + F.lit(shift)).alias("v"),
+        )
+
+    e, a = side(1200, 0.0), side(1150, 0.004)
+    local = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=None)
+    split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=60)
+    assert uses_pieces(split)
+    assert spark_bag(split) == spark_bag(local)
