@@ -7,15 +7,18 @@ checkpoint folder):
 - ``v=<n>/fingerprints`` and ``v=<n>/report``: the per-partition input
   fingerprints and report of the n-th completed run (``_SUCCESS`` marks a
   complete write);
+- ``pending/v=<n>/current`` and ``todo=<i>``: this run's fingerprints and
+  the partitions it still has to compare;
 - ``pending/v=<n>/chunk=<i>``: per-partition results of the run that is
   building version n, saved chunk by chunk so that a stopped run, when
   restarted, does not redo the partitions it already finished.
 
 A partition's fingerprint is its row count on each side plus the sum mod
 2^61 - 1 of a salted hash of each row, one aggregation pass per run. Only
-partitions whose fingerprint changed are compared again; their filter is a
-literal list of partition values, which reaches the scan as a pushed filter
-(and prunes files when the tables are partitioned by that column).
+partitions whose fingerprint changed are compared again; their rows are
+picked by a semi-join on the partition column, which Spark turns into
+dynamic partition pruning when the tables are partitioned by it. Nothing
+per partition is gathered on the driver.
 """
 
 from __future__ import annotations
@@ -89,6 +92,16 @@ def _salt(spark: SparkSession, state_dir: str) -> int:
     return int(spark.read.parquet(path).first()["salt"])
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if path_exists(spark, os.path.join(path, "_SUCCESS")):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _same_partition(left: DataFrame, right: DataFrame, lcol: str, rcol: str):
+    return left[lcol].eqNullSafe(right[rcol])
+
+
 def incremental_partition_validate(
     spark: SparkSession,
     expected: DataFrame,
@@ -101,7 +114,12 @@ def incremental_partition_validate(
     """Bring the stored per-partition report up to date and return it.
 
     After any run the report equals :func:`partition_report` over the tables
-    as they are then; a partition gone from both sides loses its row."""
+    as they are then; a partition gone from both sides loses its row. Every
+    step is a Spark job over written tables: partitions whose fingerprint is
+    unchanged keep their stored row, the others are split into hash chunks of
+    about ``chunk_partitions`` partitions, and each chunk's rows are selected
+    by a semi-join on the partition column and compared; a chunk's results
+    are saved as soon as it is done."""
     ptype = expected.schema[by].dataType
     salt = _salt(spark, state_dir)
     prev = _latest_version(spark, state_dir)
@@ -115,64 +133,64 @@ def incremental_partition_validate(
         ]
     )
     fp_schema = T.StructType([T.StructField(by, ptype), T.StructField("fp", T.StringType())])
-    # One row per partition value: a small control table, read on the driver.
-    current = {r[by]: r["fp"] for r in partition_fingerprints(expected, actual, by, salt).collect()}
-    old_fp, old_report = {}, {}
-    if prev:
-        vdir = os.path.join(state_dir, f"v={prev}")
-        old_fp = {r[by]: r["fp"] for r in spark.read.schema(fp_schema).parquet(os.path.join(vdir, "fingerprints")).collect()}
-        old_report = {r[by]: tuple(r) for r in spark.read.schema(report_schema).parquet(os.path.join(vdir, "report")).collect()}
+    pend_schema = T.StructType(list(report_schema.fields) + [T.StructField("fp", T.StringType())])
+    vdir = os.path.join(state_dir, f"v={version}")
     pending_root = os.path.join(state_dir, "pending", f"v={version}")
-    done = {}
-    chunk_ids = []
-    i = 0
-    while path_exists(spark, os.path.join(pending_root, f"chunk={i}", "_SUCCESS")):
-        chunk_ids.append(i)
-        i += 1
-    if chunk_ids:
-        pend_schema = T.StructType(list(report_schema.fields) + [T.StructField("fp", T.StringType())])
-        for r in spark.read.schema(pend_schema).parquet(*[os.path.join(pending_root, f"chunk={c}") for c in chunk_ids]).collect():
-            done[r[by]] = r
-    next_chunk = len(chunk_ids)
-
-    todo = []
-    final = {}
-    for p, fp in current.items():
-        if old_fp.get(p) == fp and p in old_report:
-            final[p] = old_report[p]
-        elif p in done and done[p]["fp"] == fp:
-            d = done[p]
-            final[p] = (p, d["only_expected_copies"], d["only_actual_copies"], d["passed"])
-        else:
-            todo.append(p)
-    todo.sort(key=lambda x: (x is None, x))
-    for start in range(0, len(todo), chunk_partitions):
-        part = todo[start : start + chunk_partitions]
-        non_null = [x for x in part if x is not None]
-        cond = F.col(f"`{by}`").isin(non_null) if non_null else F.lit(False)
-        if None in part:
-            cond = cond | F.col(f"`{by}`").isNull()
-        rep = partition_report(expected.filter(cond), actual.filter(cond), by)
-        rows = {r[by]: tuple(r) for r in rep.collect()}
-        out = []
-        for p in part:
-            r = rows.get(p, (p, 0, 0, True))
-            out.append(r + (current[p],))
-            final[p] = r
-        pend_schema = T.StructType(list(report_schema.fields) + [T.StructField("fp", T.StringType())])
-        spark.createDataFrame(out, pend_schema).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(pending_root, f"chunk={next_chunk}")
-        )
-        next_chunk += 1
+
+    # Fingerprints of the tables as they are now, written once per run so
+    # that every later step reads the same values.
+    current_path = os.path.join(pending_root, "current")
+    partition_fingerprints(expected, actual, by, salt).write.mode("overwrite").parquet(current_path)
+    current = spark.read.schema(fp_schema).parquet(current_path)
+
+    prev_dir = os.path.join(state_dir, f"v={prev}")
+    old_fp = _read(spark, os.path.join(prev_dir, "fingerprints"), fp_schema) if prev else spark.createDataFrame([], fp_schema)
+    old_report = _read(spark, os.path.join(prev_dir, "report"), report_schema) if prev else spark.createDataFrame([], report_schema)
+    chunk_dirs = []
+    while path_exists(spark, os.path.join(pending_root, f"chunk={len(chunk_dirs)}", "_SUCCESS")):
+        chunk_dirs.append(os.path.join(pending_root, f"chunk={len(chunk_dirs)}"))
+    done = spark.read.schema(pend_schema).parquet(*chunk_dirs) if chunk_dirs else spark.createDataFrame([], pend_schema)
+
+    # Partitions whose stored row still holds: same fingerprint as before, or
+    # finished by an earlier attempt of this run.
+    o = old_fp.select(F.col(by).alias("__tr_o"), F.col("fp").alias("__tr_ofp"))
+    kept_old = current.join(o, _same_partition(current, o, by, "__tr_o") & (current["fp"] == o["__tr_ofp"]), "left_semi")
+    d = done.select(F.col(by).alias("__tr_d"), F.col("fp").alias("__tr_dfp"))
+    kept_done = current.join(d, _same_partition(current, d, by, "__tr_d") & (current["fp"] == d["__tr_dfp"]), "left_semi")
+    ko = kept_old.select(F.col(by).alias("__tr_k"))
+    kd = kept_done.select(F.col(by).alias("__tr_k"))
+    todo = current.join(ko, _same_partition(current, ko, by, "__tr_k"), "left_anti")
+    todo = todo.join(kd, _same_partition(todo, kd, by, "__tr_k"), "left_anti")
+    todo_path = os.path.join(pending_root, f"todo={len(chunk_dirs)}")
+    todo.write.mode("overwrite").parquet(todo_path)
+    todo = spark.read.schema(fp_schema).parquet(todo_path)
+    n_todo = todo.count()
+    n_chunks = max(1, -(-n_todo // max(1, chunk_partitions))) if n_todo else 0
+    chunked = todo.withColumn("__tr_chunk", F.pmod(F.xxhash64(F.col(by)), F.lit(max(n_chunks, 1))))
+    for c in range(n_chunks):
+        part = chunked.filter(F.col("__tr_chunk") == c).select(F.col(by).alias("__tr_p"), F.col("fp").alias("__tr_fp"))
+        pick_e = expected.join(part, _same_partition(expected, part, by, "__tr_p"), "left_semi")
+        pick_a = actual.join(part, _same_partition(actual, part, by, "__tr_p"), "left_semi")
+        rep = partition_report(pick_e, pick_a, by)
+        rows = rep.join(part, _same_partition(rep, part, by, "__tr_p")).select(*report_schema.fieldNames(), F.col("__tr_fp").alias("fp"))
+        folder = os.path.join(pending_root, f"chunk={len(chunk_dirs)}")
+        rows.write.mode("overwrite").parquet(folder)
+        chunk_dirs.append(folder)
         if after_chunk is not None:
-            after_chunk(part)
-    vdir = os.path.join(state_dir, f"v={version}")
-    spark.createDataFrame([(p, fp) for p, fp in current.items()], fp_schema).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(vdir, "fingerprints")
-    )
-    spark.createDataFrame(list(final.values()), report_schema).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(vdir, "report")
+            after_chunk(folder)
+
+    finished = spark.read.schema(pend_schema).parquet(*chunk_dirs) if chunk_dirs else spark.createDataFrame([], pend_schema)
+    f = finished.select(F.col(by).alias("__tr_f"), F.col("fp").alias("__tr_ffp"), *[F.col(c).alias(f"__tr_{c}") for c in report_schema.fieldNames()[1:]])
+    from_chunks = current.join(f, _same_partition(current, f, by, "__tr_f") & (current["fp"] == f["__tr_ffp"])).select(
+        F.col(by), *[F.col(f"__tr_{c}").alias(c) for c in report_schema.fieldNames()[1:]]
     )
+    # A partition finished twice (an earlier attempt and this one) keeps one row.
+    from_chunks = from_chunks.dropDuplicates([by])
+    from_old = old_report.join(ko, _same_partition(old_report, ko, by, "__tr_k"), "left_semi")
+    report = from_old.unionByName(from_chunks)
+    # The report's _SUCCESS marks the version complete, so it is written last.
+    current.write.mode("overwrite").parquet(os.path.join(vdir, "fingerprints"))
+    report.write.mode("overwrite").parquet(os.path.join(vdir, "report"))
     return spark.read.schema(report_schema).parquet(os.path.join(vdir, "report"))
 
 

@@ -169,19 +169,21 @@ def test_incremental_restart_keeps_finished_chunks(spark, sf001, scratch):
     class Stop(Exception):
         pass
 
-    seen = []
+    first = []
 
-    def stop_once(part):
-        seen.append(len(part))
-        if len(seen) == 1:
-            raise Stop()
+    def stop_once(folder):
+        first.append(spark.read.parquet(folder).count())
+        raise Stop()
 
     with pytest.raises(Stop):
         incremental_partition_validate(spark, e, a, "value_date", state, chunk_partitions=100, after_chunk=stop_once)
     redone = []
-    out = incremental_partition_validate(spark, e, a, "value_date", state, chunk_partitions=100, after_chunk=lambda p: redone.append(len(p)))
+    out = incremental_partition_validate(
+        spark, e, a, "value_date", state, chunk_partitions=100, after_chunk=lambda f: redone.append(spark.read.parquet(f).count())
+    )
     total_dates = e.select("value_date").union(a.select("value_date")).distinct().count()
-    assert sum(redone) == total_dates - 100
+    assert first[0] > 0
+    assert sum(redone) == total_dates - first[0]
     assert spark_bag(out) == spark_bag(partition_report(e, a, "value_date"))
 
 
