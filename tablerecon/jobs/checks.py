@@ -109,3 +109,8 @@ SELECT 'expected' AS side, 'postings_legacy' AS table_name, CAST(count(*) AS BIG
 UNION ALL
 SELECT 'actual', 'postings_rebuilt', CAST(count(*) AS BIGINT), 16 FROM postings_rebuilt
 """
+
+
+NUMERIC_PROJECTION_SQL = """
+SELECT posting_id, batch_id, line_no, account_id, amount, fx_rate, amount_base, units FROM postings_legacy
+"""

@@ -63,3 +63,26 @@ def streaming_partition_counts(spark: SparkSession, data_dir: str, state_dir: st
     landing.land_group_counts(stream, "value_date", state)
     expected = common.table(spark, data_dir, common.POSTINGS_EXPECTED)
     return landing.landed_group_counts(spark, expected, "value_date", stream.schema["value_date"].dataType, state)
+
+
+def _streaming_sql():
+    from tablerecon.jobs.exact import EXACT_DIFF_SQL
+    from tablerecon.jobs.ledger import PARTITION_COUNTS_COMPARE_SQL
+    from tablerecon.jobs.tolerance import TOLERANCE_COMPARE_SQL
+
+    exact = f"""
+WITH d AS ({EXACT_DIFF_SQL})
+SELECT s.side, CAST(count(d.side) AS BIGINT) AS distinct_rows, CAST(coalesce(sum(d.copies), 0) AS BIGINT) AS copies
+FROM (VALUES ('only_expected'), ('only_actual')) s(side) LEFT JOIN d ON d.side = s.side GROUP BY s.side
+"""
+    keys = f"""
+WITH c AS ({TOLERANCE_COMPARE_SQL}), s(status) AS (VALUES ('match'), ('mismatch'), ('only_expected'), ('only_actual'))
+SELECT s.status, CAST(count(c.status) AS BIGINT) AS rows FROM s LEFT JOIN c ON c.status = s.status GROUP BY s.status
+"""
+    dates = f"SELECT value_date, expected_rows, actual_rows, rows_equal FROM ({PARTITION_COUNTS_COMPARE_SQL})"
+    return exact, keys, dates
+
+
+# What each stream's result equals once every row has landed: the batch
+# comparison of the two tables.
+STREAMING_EXACT_DIFF_SQL, STREAMING_KEY_STATUS_SQL, STREAMING_PARTITION_COUNTS_SQL = _streaming_sql()
