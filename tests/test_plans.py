@@ -234,3 +234,12 @@ def test_mismatch_export_counts_what_it_wrote(spark, sf001, scratch):
         "exact/actual": s["only_actual_rows"],
         "approx": tol_jobs.approx_mismatches(spark, sf001).count(),
     }
+
+
+def test_parquet_exports_on_request(spark, sf001, scratch):
+    e, a = common.postings(spark, sf001)
+    validate_frames(e, a, "postings", scratch, export_format="parquet")
+    dirs = export_dirs(scratch, "postings")
+    assert spark_bag(spark.read.parquet(dirs["exact/expected"])) == spark_bag(missing_rows(e, a))
+    with pytest.raises(ValueError):
+        validate_frames(e, a, "postings", scratch, export_format="xml")
