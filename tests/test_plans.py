@@ -243,3 +243,18 @@ def test_parquet_exports_on_request(spark, sf001, scratch):
     assert spark_bag(spark.read.parquet(dirs["exact/expected"])) == spark_bag(missing_rows(e, a))
     with pytest.raises(ValueError):
         validate_frames(e, a, "postings", scratch, export_format="xml")
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12), st.sampled_from(["\\N", "\\", "\\\\N", " \\N", '"', "", "\r", "a\r\nb"])), min_size=1, max_size=10))
+def test_csv_round_trip_of_any_text(spark, scratch, values):
+    import uuid
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    path = os.path.join(scratch, uuid.uuid4().hex)
+    write_csv(df, path)
+    assert sorted(tuple(r) for r in read_csv(spark, path, df.schema).collect()) == sorted(tuple(r) for r in df.collect())
