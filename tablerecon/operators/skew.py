@@ -13,10 +13,11 @@ path splits such groups by ranges of the pairing order:
 3. Every row gets a piece number: the count of its key's boundaries at or
    below its order value (0 for keys that are not hot). Equal order values
    always share a piece, and pieces follow the order.
-4. One window partitioned by (key, piece) numbers the rows of each side
+4. Identical rows of a side are collapsed map-side into runs with a copy
+   count. One window partitioned by (key, piece) gives each run its start
    within the piece; a small aggregate of piece sizes (at most hot keys x
-   pieces x 2 rows, broadcast) gives each piece's offset, and rank =
-   offset + number within the piece.
+   pieces x 2 rows, broadcast) gives each piece's offset; runs are expanded
+   back to single ranks, long ones in chunks spread over tasks.
 5. The sides meet in an aggregate on (key, rank), which spreads a hot key's
    pairs over all tasks.
 
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablerecon.functions.values import needs_canonical
 from tablerecon.operators.tolerance import _RANK, _ROW, _S, _pair_local, join_ranked_sides
 
 MAX_HOT_KEYS = 256
@@ -41,6 +43,8 @@ SAMPLE_HITS = 400
 # Sampled order values per piece when choosing boundaries.
 SAMPLES_PER_PIECE = 16
 SEED = 1729
+# Runs of identical rows longer than this are expanded in chunks over tasks.
+RUN_CHUNK = 4096
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, lcols: list[str], rcols: list[str]) -> Column:
@@ -118,11 +122,21 @@ def pair_hot_aware(
     ).otherwise(F.size(F.filter(F.col("__tr_bounds"), lambda b: b <= F.col("__tr_o"))))
     pieced = joined.select(*kcols, _S, _ROW, "__tr_o", piece.alias("__tr_piece"))
 
+    # Identical rows of one side are interchangeable, so each run of them is
+    # collapsed map-side into one row with its copy count, ranked as a run,
+    # and expanded back to single ranks afterwards: a key made mostly of one
+    # repeated row never sorts those copies in one task. Rows holding maps or
+    # variants cannot be grouped and are ranked one by one.
+    if needs_canonical(pieced.schema[_ROW].dataType):
+        runs = pieced.withColumn("__tr_c", F.lit(1).cast("bigint"))
+    else:
+        runs = pieced.groupBy(*kcols, "__tr_piece", _S, _ROW, "__tr_o").agg(F.count(F.lit(1)).alias("__tr_c"))
+
     # Sizes of the pieces of hot keys per side, and each piece's offset.
     sizes = (
-        pieced.join(F.broadcast(bounds.select(*hcols)), _null_safe_on(pieced, bounds, kcols, hcols), "left_semi")
+        runs.join(F.broadcast(bounds.select(*hcols)), _null_safe_on(runs, bounds, kcols, hcols), "left_semi")
         .groupBy(*kcols, _S, "__tr_piece")
-        .agg(F.count(F.lit(1)).alias("__tr_size"))
+        .agg(F.sum("__tr_c").alias("__tr_size"))
     )
     before = Window.partitionBy(*kcols, _S).orderBy("__tr_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -133,24 +147,44 @@ def pair_hot_aware(
     )
 
     w = Window.partitionBy(*kcols, "__tr_piece").orderBy(F.col(_S).asc(), F.col("__tr_o").asc())
-    numbered = pieced.select(
+    numbered = runs.select(
         *kcols,
         _S,
         _ROW,
         "__tr_piece",
-        F.row_number().over(w).alias("__tr_rn"),
-        F.sum(1 - F.col(_S)).over(Window.partitionBy(*kcols, "__tr_piece")).alias("__tr_ne"),
+        "__tr_c",
+        F.coalesce(F.sum("__tr_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__tr_before"),
+        F.sum(F.when(F.col(_S) == 0, F.col("__tr_c")).otherwise(0)).over(Window.partitionBy(*kcols, "__tr_piece")).alias("__tr_ne"),
     )
     cond = _null_safe_on(numbered, offsets, kcols, hcols) & (numbered[_S] == offsets["__tr_os"]) & (
         numbered["__tr_piece"] == offsets["__tr_op"]
     )
     # offsets has at most MAX_HOT_KEYS * MAX_PIECES * 2 rows.
     with_off = numbered.join(F.broadcast(offsets), cond, "left")
-    local = F.when(F.col(_S) == 0, F.col("__tr_rn")).otherwise(F.col("__tr_rn") - F.col("__tr_ne"))
-    ranked = with_off.select(
+    local = F.when(F.col(_S) == 0, F.col("__tr_before")).otherwise(F.col("__tr_before") - F.col("__tr_ne"))
+    starts = with_off.select(
         *kcols,
         _S,
         _ROW,
-        (local + F.coalesce(F.col("__tr_offset"), F.lit(0))).cast("int").alias(_RANK),
+        "__tr_c",
+        (local + F.coalesce(F.col("__tr_offset"), F.lit(0)) + 1).alias("__tr_start"),
+    )
+    return join_ranked_sides(expand_runs(starts, kcols), kcols)
+
+
+def expand_runs(starts: DataFrame, kcols: list[str], chunk: int = RUN_CHUNK) -> DataFrame:
+    """One row per rank of each run ``[__tr_start, __tr_start + __tr_c)``.
+    Long runs are cut into chunks that are spread over tasks before they are
+    expanded."""
+    c, st = F.col("__tr_c"), F.col("__tr_start")
+    keep = [*kcols, _S, _ROW]
+    short = starts.filter(c <= chunk).select(*keep, F.explode(F.sequence(st.cast("int"), (st + c - 1).cast("int"))).alias(_RANK))
+    chunks = (
+        starts.filter(c > chunk)
+        .select(*keep, st.alias("__tr_st"), c.alias("__tr_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(c / chunk).cast("bigint") - 1)).alias("__tr_chunk"))
+        .repartition("__tr_chunk")
     )
-    return join_ranked_sides(ranked, kcols)
+    lo = F.col("__tr_st") + F.col("__tr_chunk") * chunk
+    hi = F.least(F.col("__tr_st") + F.col("__tr_n") - 1, lo + chunk - 1)
+    long = chunks.select(*keep, F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias(_RANK))
+    return short.unionByName(long)

@@ -69,3 +69,20 @@ def test_hot_key_path_with_nested_and_text_columns(spark):
     split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=60)
     assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
+
+
+def test_hot_key_made_of_one_repeated_row(spark):
+    # Made-up pair: the hot key is mostly copies of one row on both sides,
+    # with different copy counts, plus a few other values.
+    def side(copies, extra):
+        rep = spark.range(copies).select(F.lit("hot").alias("k"), F.lit(5.0).alias("v"))
+        other = spark.range(extra).select(
+            F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.lit("cold")).alias("k"), (F.col("id") % 7).cast("double").alias("v")
+        )
+        return rep.unionByName(other)
+
+    e, a = side(9000, 40), side(8700, 37)
+    local = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=None)
+    split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=500)
+    assert uses_pieces(split)
+    assert spark_bag(split) == spark_bag(local)
