@@ -21,8 +21,24 @@ from tablerecon.operators.tolerance import (
     mismatches,
     status_counts,
 )
+from tablerecon.operators.fingerprint import fingerprint_compare
+from tablerecon.operators.matching import max_matching
+from tablerecon.plans.validate import (
+    ValidationFailed,
+    gate,
+    raise_on_failure,
+    validate_frames,
+    validate_pair,
+    validate_tables,
+    validate_templated,
+)
+from tablerecon.sources.csv import read_csv, write_csv
+from tablerecon.sources.tables import TableNotFoundError, TableResolver
 
 __all__ = [
+    "TableNotFoundError",
+    "TableResolver",
+    "ValidationFailed",
     "bag_counts",
     "compare_counts",
     "compare_schemas",
@@ -30,9 +46,19 @@ __all__ = [
     "distinct_difference",
     "exact_diff",
     "exact_summary",
+    "fingerprint_compare",
+    "gate",
+    "max_matching",
     "mismatches",
     "missing_rows",
+    "raise_on_failure",
+    "read_csv",
     "schema_diff",
     "status_counts",
     "unexpected_rows",
+    "validate_frames",
+    "validate_pair",
+    "validate_tables",
+    "validate_templated",
+    "write_csv",
 ]
