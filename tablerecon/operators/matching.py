@@ -23,7 +23,7 @@ from collections import deque
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,6 +163,21 @@ def max_matching(
     vals = [c for i in range(len(measures)) for c in (f"__n{i}", f"__x{i}", f"__v{i}")]
     u = tag_sides(expected.select(*keys, *ecols), actual.select(*keys, *acols), names + vals)
     distinct = u.groupBy(*names, *vals, SIDE).agg(F.count(F.lit(1)).alias("__c"))
+    if specs:
+        # Rows pair only when the first measure is within tolerance, so a
+        # component splits wherever its sorted distinct values of that
+        # measure jump by more than the tolerance (NULL and NaN values form
+        # their own parts). The window sorts distinct values only.
+        kind, bound = specs[0]
+        v0 = F.col("__v0")
+        special = F.when(F.col("__n0"), F.lit(-1)).when(F.col("__x0"), F.lit(-2))
+        step = v0 - F.lag(v0).over(Window.partitionBy(*names, special.alias("__sp")).orderBy(v0))
+        gap = F.when(special.isNull() & (step > F.lit(bound if kind == "double" else Decimal(bound))), 1).otherwise(0)
+        w_run = Window.partitionBy(*names, special.alias("__sp")).orderBy(v0).rowsBetween(Window.unboundedPreceding, 0)
+        distinct = distinct.withColumn("__gap", gap).withColumn(
+            "__cl", F.coalesce(special, F.sum("__gap").over(w_run))
+        ).drop("__gap")
+        names = names + ["__cl"]
 
     s = F.col(SIDE)
     row = F.struct(*[F.col(v) for v in vals], F.col("__c"))
