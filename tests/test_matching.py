@@ -42,8 +42,8 @@ import pytest
 @pytest.mark.parametrize("seed", [7, 11, 23])
 def test_matches_brute_force(spark, seed):
     rng = random.Random(seed)
-    amts = [Decimal("1.00"), Decimal("1.01"), Decimal("1.02"), None]
-    bases = [1.0, 1.005, 1.012, float("nan"), None]
+    amts = [Decimal("1.00"), Decimal("1.01"), Decimal("1.02"), Decimal("1.05"), Decimal("2.00"), None]
+    bases = [1.0, 1.005, 1.012, 1.05, float("nan"), None]
     e, a = [], []
     for j in range(12):
         for side in (e, a):
