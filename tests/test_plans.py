@@ -258,3 +258,11 @@ def test_csv_round_trip_of_any_text(spark, scratch, values):
     path = os.path.join(scratch, uuid.uuid4().hex)
     write_csv(df, path)
     assert sorted(tuple(r) for r in read_csv(spark, path, df.schema).collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_command_line_gate_exit_status(spark, sf001, scratch):
+    from tablerecon.__main__ import main
+
+    base = ["validate", "--plan", "recon_plan", "--tables", sf001, "--output", os.path.join(scratch, "cli")]
+    assert main(base + ["--process", "nightly_close"]) == 1
+    assert main(base + ["--process", "month_end", "--checks", "schema"]) == 0
