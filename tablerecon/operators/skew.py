@@ -7,12 +7,14 @@ path splits such groups by ranges of the pairing order:
 1. A sample of the key columns estimates group sizes; keys estimated above
    ``hot_group_rows`` are hot (at most ``MAX_HOT_KEYS`` of them, the largest).
    No hot key: the ordinary single-shuffle plan runs.
-2. For each hot key, a second, per-key sample of the order values gives up
-   to ``MAX_PIECES - 1`` boundaries. They are collected once (a bounded
-   list), so every branch of the plan sees the same boundaries.
+2. For each hot key, a second, per-key sample of the order values gives its
+   boundaries, at most ``MAX_TOTAL_PIECES`` over all hot keys. They are
+   collected once (a bounded list), so every branch of the plan sees the
+   same boundaries.
 3. Every row gets a piece number: the count of its key's boundaries at or
-   below its order value (0 for keys that are not hot). Equal order values
-   always share a piece, and pieces follow the order.
+   below its order value, found by binary search over the sorted boundaries
+   (0 for keys that are not hot). Equal order values always share a piece,
+   and pieces follow the order.
 4. Identical rows of a side are collapsed map-side into runs with a copy
    count. One window partitioned by (key, piece) gives each run its start
    within the piece; a small aggregate of piece sizes (at most hot keys x
@@ -37,7 +39,11 @@ from tablerecon.functions.values import needs_canonical
 from tablerecon.operators.tolerance import _RANK, _ROW, _S, _pair_local, join_ranked_sides
 
 MAX_HOT_KEYS = 256
-MAX_PIECES = 512
+# Pieces over all hot keys together, shared in proportion to their estimated
+# sizes: the boundary list collected and broadcast holds at most this many
+# order values, while one very hot key can still be cut into tens of
+# thousands of tasks.
+MAX_TOTAL_PIECES = 32768
 # Expected sample hits of a group exactly at the threshold.
 SAMPLE_HITS = 400
 # Sampled order values per piece when choosing boundaries.
@@ -54,6 +60,25 @@ def _null_safe_on(left: DataFrame, right: DataFrame, lcols: list[str], rcols: li
     return cond
 
 
+SEARCH_STEPS = 17  # binary search steps: enough for 2**17 - 1 boundaries
+
+
+def count_at_or_below(bounds: Column, value: Column) -> Column:
+    """Number of elements of the ascending array ``bounds`` that are <= value,
+    by binary search (a fixed number of halving steps), so a row costs
+    O(log pieces) comparisons rather than one per boundary."""
+    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+
+    def halve(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
+        left = F.struct(lo.alias("lo"), mid.alias("hi"))
+        return F.when(lo >= hi, acc).when(F.element_at(bounds, mid + 1) <= value, right).otherwise(left)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), start, halve)["lo"]
+
+
 def find_hot_keys(u: DataFrame, kcols: list[str], hot_group_rows: int) -> list[tuple]:
     """(key values..., estimated rows) of the largest groups estimated above
     ``hot_group_rows``; at most MAX_HOT_KEYS, so the list is bounded."""
@@ -79,9 +104,11 @@ def pair_hot_aware(
     key_schema = T.StructType([u.schema[c] for c in kcols])
     hot_fields = [T.StructField(f"__tr_h{i}", f.dataType, True) for i, f in enumerate(key_schema.fields)]
     plan_rows = []
+    total_est = sum(r[-1] for r in hot)
     for r in hot:
         keys, est = r[:-1], r[-1]
-        pieces = int(min(MAX_PIECES, max(2, math.ceil(est / hot_group_rows))))
+        share = max(2, int(MAX_TOTAL_PIECES * est / total_est))
+        pieces = int(min(share, max(2, math.ceil(est / hot_group_rows))))
         frac = min(1.0, pieces * SAMPLES_PER_PIECE / max(est, 1.0))
         plan_rows.append(tuple(keys) + (pieces, frac))
     hot_df = spark.createDataFrame(
@@ -108,7 +135,7 @@ def pair_hot_aware(
     )
     step = F.greatest(F.lit(1), F.ceil(F.col("__tr_cnt") / F.col("__tr_pieces")))
     cuts = samp.filter((F.col("__tr_rn") % step == 0) & (F.col("__tr_rn") < F.col("__tr_cnt")))
-    bounds_rows = cuts.groupBy(*kcols).agg(F.collect_list("__tr_o").alias("__tr_bounds")).collect()
+    bounds_rows = cuts.groupBy(*kcols).agg(F.array_sort(F.collect_list("__tr_o")).alias("__tr_bounds")).collect()
     if not bounds_rows:
         return _pair_local(u, kcols, okey, e_order, a_order)
     o_type = with_okey.schema["__tr_o"].dataType
@@ -117,9 +144,7 @@ def pair_hot_aware(
 
     # Piece number of every row (0 for keys that are not hot).
     joined = with_okey.join(F.broadcast(bounds), _null_safe_on(with_okey, bounds, kcols, hcols), "left")
-    piece = F.when(
-        F.col("__tr_bounds").isNull(), F.lit(0)
-    ).otherwise(F.size(F.filter(F.col("__tr_bounds"), lambda b: b <= F.col("__tr_o"))))
+    piece = F.when(F.col("__tr_bounds").isNull(), F.lit(0)).otherwise(count_at_or_below(F.col("__tr_bounds"), F.col("__tr_o")))
     pieced = joined.select(*kcols, _S, _ROW, "__tr_o", piece.alias("__tr_piece"))
 
     # Identical rows of one side are interchangeable, so each run of them is
@@ -159,7 +184,7 @@ def pair_hot_aware(
     cond = _null_safe_on(numbered, offsets, kcols, hcols) & (numbered[_S] == offsets["__tr_os"]) & (
         numbered["__tr_piece"] == offsets["__tr_op"]
     )
-    # offsets has at most MAX_HOT_KEYS * MAX_PIECES * 2 rows.
+    # offsets has at most about 2 * MAX_TOTAL_PIECES rows.
     with_off = numbered.join(F.broadcast(offsets), cond, "left")
     local = F.when(F.col(_S) == 0, F.col("__tr_before")).otherwise(F.col("__tr_before") - F.col("__tr_ne"))
     starts = with_off.select(

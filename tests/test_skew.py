@@ -86,3 +86,17 @@ def test_hot_key_made_of_one_repeated_row(spark):
     split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=500)
     assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
+
+
+def test_piece_search_matches_bisect(spark):
+    from bisect import bisect_right
+
+    from tablerecon.operators.skew import count_at_or_below
+
+    bounds = [1, 3, 3, 3, 7, 10, 15, 15, 20]
+    vals = list(range(-1, 23))
+    df = spark.createDataFrame([(v, bounds) for v in vals] + [(5, [])], "v int, b array<int>")
+    got = {(r["v"], len(r["b"])): r["n"] for r in df.select("v", "b", count_at_or_below(F.col("b"), F.col("v")).alias("n")).collect()}
+    for v in vals:
+        assert got[(v, len(bounds))] == bisect_right(bounds, v)
+    assert got[(5, 0)] == 0
