@@ -218,8 +218,17 @@ class FrequentWords:
 
     @classmethod
     def of(cls, counts: DataFrame, most: int, own: int) -> FrequentWords:
-        short = counts.filter(F.octet_length("word") <= LONGEST_FREQUENT)
-        top = short.orderBy(F.col("word") != F.lit(END), F.desc("c"), "word").limit(most).toPandas()
+        # Counts in steps of a 32nd of a power of two: the topmost steps that
+        # hold ``most`` words or fewer are found without sorting the words.
+        short = counts.filter(F.octet_length("word") <= LONGEST_FREQUENT).withColumn("step", F.floor(F.log2("c") * 32))
+        held, least = 0, 1 << 20
+        for step in short.groupBy("step").count().orderBy(F.desc("step")).collect():
+            held += step["count"]
+            if held > most:
+                break
+            least = step["step"]
+        top = short.filter((F.col("step") >= least) | (F.col("word") == F.lit(END))).toPandas()
+        top = top.assign(end=top["word"] != END).sort_values(["end", "c", "word"], ascending=[True, False, True])
         words = [bytes(w) for w in top["word"]]
         own = min(own, len(words))
         classes = np.array([i if i < own else ending_class(w, own) for i, w in enumerate(words)], dtype=np.int64)
