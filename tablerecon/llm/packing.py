@@ -11,8 +11,10 @@ are never shuffled: only the leftovers are joined with their new places.
 from __future__ import annotations
 
 import os
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,37 +41,58 @@ PIECES = (
 class WordEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
-    The vocabulary drops white space and never joins text across it, so a
-    text's ids are those of its words in order. Words repeat, so their ids are
-    kept, up to ``max_words`` of them.
+    The vocabulary ignores case and white space and never joins text across
+    white space, so a text's ids are those of its words in order, and a mark
+    after a letter has ids of its own. Words repeat, so the ids of up to
+    ``max_words`` of them are kept.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000, max_chars: int = 48):
+    def __init__(self, path: str, max_words: int = 700_000, max_chars: int = 48):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.max_words, self.max_chars = max_words, max_chars
+        self.marks = {mark: self._ids([mark])[0] for mark in ".,"}
         self.known: dict[str, bytes] = {"": b""}
 
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Plain lower-case words need no normalising or splitting, which
+        take most of the tokenizer's time, so they go to its model alone."""
+        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        ids = [[t.id for t in tokenize(w)] if p else next(others).ids for w, p in zip(words, plain)]
+        return [struct.pack(f"<{len(x)}I", *x) for x in ids]
+
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self.known
         missing = [w for w in dict.fromkeys(words) if w not in known]
-        extra: dict[str, bytes] = {}
-        if missing:
-            found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            if len(known) > self.max_words:
-                extra = {w: known[w] for w in words if w in known}
-                known.clear()
-                known[""] = b""
-            for word, code in zip(missing, found):
-                ids = np.asarray(code.ids, dtype="<u4").tobytes()
-                (known if len(word) <= self.max_chars else extra)[word] = ids
-        if extra:
-            return b"".join([extra[w] if w in extra else known[w] for w in words])
-        return b"".join([known[w] for w in words])
+        if not missing:
+            return b"".join([known[w] for w in words])
+        stems = {}
+        for word in missing:
+            mark = word[-1] if word[-1] in self.marks and word[-2:-1].isalpha() else ""
+            stem = word[:-1] if mark else word
+            stems[word] = (stem.lower() if stem.isascii() else stem, mark)
+        new = [stem for stem in dict.fromkeys(stem for stem, _ in stems.values()) if stem not in known]
+        ids = dict(zip(new, self._ids(new)))
+        for word, (stem, mark) in stems.items():
+            ids[word] = (ids[stem] if stem in ids else known[stem]) + self.marks.get(mark, b"")
+        packed = b"".join([known[w] if w in known else ids[w] for w in words])
+        if len(known) > self.max_words:
+            known.clear()
+            known[""] = b""
+        known.update((word, code) for word, code in ids.items() if len(word) <= self.max_chars)
+        return packed
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(path)
 
 
 class OpenWindows:
@@ -147,7 +170,7 @@ def pack_tokens(
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         windows = OpenWindows(size, open_windows, MIN_PIECE)
         part, kind = TaskContext.get().partitionId(), None
 
