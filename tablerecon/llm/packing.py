@@ -69,23 +69,22 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self.known
-        missing = [w for w in dict.fromkeys(words) if w not in known]
-        if not missing:
-            return b"".join([known[w] for w in words])
         stems = {}
-        for word in missing:
+        for word in set(words).difference(known):
             mark = word[-1] if word[-1] in self.marks and word[-2:-1].isalpha() else ""
             stem = word[:-1] if mark else word
             stems[word] = (stem.lower() if stem.isascii() else stem, mark)
-        new = [stem for stem in dict.fromkeys(stem for stem, _ in stems.values()) if stem not in known]
-        ids = dict(zip(new, self._ids(new)))
-        for word, (stem, mark) in stems.items():
-            ids[word] = (ids[stem] if stem in ids else known[stem]) + self.marks.get(mark, b"")
-        packed = b"".join([known[w] if w in known else ids[w] for w in words])
-        if len(known) > self.max_words:
-            known.clear()
-            known[""] = b""
-        known.update((word, code) for word, code in ids.items() if len(word) <= self.max_chars)
+        if stems:
+            new = list({stem for stem, _ in stems.values()}.difference(known))
+            known.update(zip(new, self._ids(new)))
+            known.update([(word, known[stem] + self.marks.get(mark, b"")) for word, (stem, mark) in stems.items()])
+        packed = b"".join(map(known.__getitem__, words))
+        if stems:
+            for word in [w for w in (*stems, *new) if len(w) > self.max_chars]:
+                known.pop(word, None)
+            if len(known) > self.max_words:
+                known.clear()
+                known[""] = b""
         return packed
 
 
