@@ -27,14 +27,20 @@ def main(argv: list[str] | None = None) -> int:
     v.add_argument("--process", required=True, help="process_name to run")
     v.add_argument("--tables", action="append", default=[], help="folder holding <name>.parquet tables (repeatable)")
     v.add_argument("--output", default=None, help="export folder; nothing is written without it")
+    v.add_argument("--report", default=None, help="folder to store the full report and the verdict in")
     v.add_argument("--checks", default=",".join(CHECKS), help="checks that must pass (comma separated)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tablerecon").getOrCreate()
     resolver = TableResolver(spark, args.tables)
     report = validate_tables(spark, resolver, resolver.read(args.plan), args.process, args.output)
-    report.show(200, truncate=False)
-    verdict = gate(report, tuple(c for c in args.checks.split(",") if c), args.process).first()
+    verdicts = gate(report, tuple(c for c in args.checks.split(",") if c), args.process)
+    if args.report:
+        report.write.mode("overwrite").parquet(f"{args.report}/checks")
+        verdicts.write.mode("overwrite").parquet(f"{args.report}/verdict")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+    verdict = verdicts.first()
     print(f"{verdict['process_name']}: {verdict['not_passed']} of {verdict['checks']} checks not passed")
     return 0 if verdict["passed"] else 1
 

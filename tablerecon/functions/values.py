@@ -167,9 +167,9 @@ def _canonical_type(dtype: T.DataType) -> T.DataType:
 
 def _mark_nulls(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.ArrayType):
-        return F.transform(
-            col, lambda x: F.struct(x.isNull().alias("n"), _mark_nulls(x, dtype.elementType).alias("v"))
-        )
+        # Hashes run through nested values, so the length tells where one ends.
+        items = F.transform(col, lambda x: F.struct(x.isNull().alias("n"), _mark_nulls(x, dtype.elementType).alias("v")))
+        return F.struct(F.size(col).alias("size"), items.alias("items"))
     if isinstance(dtype, T.StructType):
         parts = []
         for i, f in enumerate(dtype.fields):

@@ -261,7 +261,7 @@ def precision_loss_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pe, pa = F.col("posted_at_expected"), F.col("posted_at_actual")
     ue, ua = F.col("units_expected"), F.col("units_actual")
     ms = both & ~pe.eqNullSafe(pa) & (pa == F.date_trunc("millisecond", pe))
-    dbl = both & ~ue.eqNullSafe(ua) & (ua.cast("decimal(20,0)") == ue.cast("double").cast("decimal(20,0)"))
+    dbl = both & ~ue.eqNullSafe(ua) & (ua == ue.cast("double").try_cast("bigint"))
     kinds = F.filter(F.array(F.when(ms, F.lit("posted_at_ms")), F.when(dbl, F.lit("units_double"))), lambda x: x.isNotNull())
     return c.filter(ms | dbl).select(common.POSTING_KEY, "pair_rank", F.explode(kinds).alias("kind"))
 
@@ -295,7 +295,7 @@ def sampled_keyed_compare(spark: SparkSession, data_dir: str, modulus: int = 100
     sample posting_id % 100 = 7. Rows of a sampled key are all kept on both
     sides, so the counts equal the full comparison restricted to those keys."""
     e, a = common.postings(spark, data_dir)
-    pick = F.pmod(F.col(common.POSTING_KEY), F.lit(modulus)) == remainder
+    pick = F.col(common.POSTING_KEY) % modulus == remainder
     comp = compare_with_tolerance(e.filter(pick), a.filter(pick), common.TOLERANCE, keys=[common.POSTING_KEY])
     return status_counts(comp)
 

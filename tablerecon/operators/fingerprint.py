@@ -35,13 +35,19 @@ def fingerprints(expected: DataFrame, actual: DataFrame, salts: tuple[int, int]
     cols = lambda df: [_row_hash(df, s1).alias("h1"), _row_hash(df, s2).alias("h2")]
     u = tag_sides(expected.select(*cols(expected)), actual.select(*cols(actual)), ["h1", "h2"])
     s = F.col(SIDE)
+    overflow = F.raise_error(F.lit("the sum of row hashes overflows")).cast("decimal(38,0)")
+
+    def total(side: int, name: str):
+        found = F.sum(F.when(s == side, F.col(name)))
+        return F.when(F.count_if(s == side) == 0, F.lit(0)).otherwise(F.coalesce(found, overflow))
+
     agg = u.agg(
         F.count_if(s == 0).cast("bigint").alias("expected_rows"),
         F.count_if(s == 1).cast("bigint").alias("actual_rows"),
-        F.coalesce(F.sum(F.when(s == 0, F.col("h1"))), F.lit(0)).alias("e1"),
-        F.coalesce(F.sum(F.when(s == 1, F.col("h1"))), F.lit(0)).alias("a1"),
-        F.coalesce(F.sum(F.when(s == 0, F.col("h2"))), F.lit(0)).alias("e2"),
-        F.coalesce(F.sum(F.when(s == 1, F.col("h2"))), F.lit(0)).alias("a2"),
+        total(0, "h1").alias("e1"),
+        total(1, "h1").alias("a1"),
+        total(0, "h2").alias("e2"),
+        total(1, "h2").alias("a2"),
     )
     p = F.lit(PRIME).cast("decimal(20,0)")
     return agg.select(

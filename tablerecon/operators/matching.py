@@ -78,23 +78,30 @@ def _max_flow(left: list[int], right: list[int], edges: list[tuple[int, int]]) -
             return flow
         it = [0] * len(graph)
 
-        def push(u: int, f: int) -> int:
-            if u == t:
-                return f
-            while it[u] < len(graph[u]):
-                e = graph[u][it[u]]
-                v = to[e]
-                if cap[e] > 0 and level[v] == level[u] + 1:
-                    d = push(v, min(f, cap[e]))
-                    if d:
-                        cap[e] -= d
-                        cap[e ^ 1] += d
-                        return d
-                it[u] += 1
-            return 0
+        def push() -> int:
+            """Send flow along one path of rising levels; 0 if none is left."""
+            path, u = [], s
+            while u != t:
+                while it[u] < len(graph[u]):
+                    e = graph[u][it[u]]
+                    if cap[e] > 0 and level[to[e]] == level[u] + 1:
+                        path.append(e)
+                        u = to[e]
+                        break
+                    it[u] += 1
+                else:
+                    if not path:
+                        return 0
+                    u = to[path.pop() ^ 1]
+                    it[u] += 1
+            f = min(cap[e] for e in path)
+            for e in path:
+                cap[e] -= f
+                cap[e ^ 1] += f
+            return f
 
         while True:
-            f = push(s, big)
+            f = push()
             if not f:
                 break
             flow += f
@@ -171,7 +178,9 @@ def max_matching(
         kind, bound = specs[0]
         v0 = F.col("__v0")
         special = F.when(F.col("__n0"), F.lit(-1)).when(F.col("__x0"), F.lit(-2))
-        step = v0 - F.lag(v0).over(Window.partitionBy(*names, special.alias("__sp")).orderBy(v0))
+        last = F.lag(v0).over(Window.partitionBy(*names, special.alias("__sp")).orderBy(v0))
+        # Equal infinite values are 0 apart, though their difference is NaN.
+        step = F.when(v0 != last, v0 - last)
         gap = F.when(special.isNull() & (step > F.lit(bound if kind == "double" else Decimal(bound))), 1).otherwise(0)
         w_run = Window.partitionBy(*names, special.alias("__sp")).orderBy(v0).rowsBetween(Window.unboundedPreceding, 0)
         distinct = distinct.withColumn("__gap", gap).withColumn(

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablerecon.sources.tables import TableNotFoundError, TableResolver
+from tablerecon.sources.tables import TableResolver
 
 PLAN_CHECK_SCHEMA = T.StructType(
     [
@@ -32,7 +32,7 @@ def check_plan(spark: SparkSession, resolver: TableResolver, plan: DataFrame) ->
         for name in (r["expected_table"], r["actual_table"]):
             try:
                 schemas.append(resolver.read(name).schema)
-            except TableNotFoundError:
+            except Exception:  # missing, corrupt or forbidden: not readable
                 schemas.append(None)
         e_ok, a_ok = schemas[0] is not None, schemas[1] is not None
         keys = r["key_columns"]

@@ -27,12 +27,15 @@ class TableResolver:
         self.fmt = fmt
 
     def _catalog(self, name: str) -> DataFrame | None:
+        if "/" in name or not name:
+            return None
+        quoted = name if "`" in name else ".".join(f"`{part}`" for part in name.split("."))
         try:
-            if not self.spark.catalog.tableExists(name):
+            if not self.spark.catalog.tableExists(quoted):
                 return None
-        except Exception:
+        except AnalysisException:  # no such catalog or database
             return None
-        return self.spark.read.table(name)
+        return self.spark.read.table(quoted)
 
     def _load(self, path: str) -> DataFrame | None:
         try:
