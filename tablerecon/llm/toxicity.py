@@ -101,14 +101,20 @@ def train_machine(buckets: list[np.ndarray], labels: np.ndarray, weights: np.nda
     return FactorizationMachine(slot, float(bias[0]), linear, factors)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", texts: int = TRAIN_TEXTS) -> FactorizationMachine | None:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", texts: int = TRAIN_TEXTS
+) -> FactorizationMachine | None:
     """Train on at most about ``texts`` texts of each class, picked by a hash
-    of the text and weighted by how many they stand for; None without labels.
-    Null texts count as empty; labels other than 0 and 1 are ignored."""
-    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(
-        F.col(label_col).cast("int").alias("label"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
+    of the id and weighted by how many they stand for; None without labels.
+
+    ``labels`` holds the ids to learn from. Only the ids picked there, about
+    twice ``texts``, are sent to the tasks that read ``docs``, so no text is
+    shuffled. Null texts count as empty; labels other than 0 and 1 and null
+    ids are ignored."""
+    known = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")
     )
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if not counts:
         return None
     shares = {y: min(1.0, texts / n) for y, n in counts.items()}
@@ -119,8 +125,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
             found = pa.array([term_buckets(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["label", "buckets"])
 
-    picked = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limit)
-    sample = picked.mapInArrow(terms, "label int, buckets binary").toPandas().sort_values(["label", "buckets"])
+    picked = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < limit).distinct()
+    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    sample = rows.join(F.broadcast(picked), "_id").select("label", "text").mapInArrow(terms, "label int, buckets binary").toPandas().sort_values(["label", "buckets"])
     if not len(sample):
         return None
     labels = sample["label"].to_numpy()
@@ -151,7 +158,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, and whether it passes the
     threshold at which a document counts as toxic."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    known = docs.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, fit_toxicity(known)).select(
+    known = labels.filter(~held_out(F.col("doc_id")))
+    return score_toxicity(docs, fit_toxicity(docs, known)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -163,7 +163,7 @@ def test_language_of_odd_texts(labelled, odd_docs, no_docs):
 
 
 def test_toxicity_learns_a_word(labelled, odd_docs, no_docs):
-    model = fit_toxicity(labelled)
+    model = fit_toxicity(labelled, labelled)
     found = score_toxicity(labelled, model).join(labelled, "doc_id")
     assert found.filter((F.col("score") >= 0.3) == (F.col("toxic") == 1)).count() == 400
     assert score_toxicity(odd_docs, model).filter("score between 0 and 1").count() == odd_docs.count()
