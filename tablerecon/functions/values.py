@@ -9,7 +9,7 @@ first rewritten into a canonical, comparable form.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Context, Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -246,6 +246,26 @@ def exact_difference(left: Column, lt: T.DataType, right: Column, rt: T.DataType
     return F.try_subtract(as_decimal(left, lt), as_decimal(right, rt))
 
 
+def _near_binary(exact: Column, dtype: T.DataType, real: Column, tol: float) -> Column | None:
+    """|exact - real| <= tol with the exact value of the double ``real``, which
+    a cast to decimal would round. Its whole part, then its fraction in steps
+    of 2 ** -52 are subtracted as decimals; what remains is below one step.
+    NULL if the double is far outside the decimal's range; None for decimals
+    too wide to scale."""
+    bound = Context(prec=60).multiply(Decimal(repr(tol)), Decimal(2**52)).normalize()
+    digits, exponent = bound.as_tuple()[1:]
+    if not isinstance(dtype, T.DecimalType) or dtype.precision > 19 or exponent > 0 or len(digits) > 20 or -exponent > 6:
+        return None
+    whole = real.try_cast("bigint")
+    fraction = (real - whole) * F.lit(float(2**52))
+    steps = fraction.cast("bigint")
+    rest = fraction - steps
+    scale = F.lit(2**52).cast(T.DecimalType(16, 0))
+    gap = (exact - whole.try_cast(T.DecimalType(dtype.precision - dtype.scale + 1, 0))) * scale - steps.cast(T.DecimalType(16, 0))
+    limit = F.lit(bound).cast(T.DecimalType(max(len(digits), -exponent + 1), -exponent))
+    return (rest <= (gap + limit).cast("double")) & (rest >= (gap - limit).cast("double"))
+
+
 def within(left: Column, lt: T.DataType, right: Column, rt: T.DataType, tolerance: float) -> Column:
     """True when the values are equal (null-safe, NaN = NaN, 0.0 = -0.0) or
     |left - right| <= tolerance; never NULL. NULL against a value, NaN
@@ -276,6 +296,10 @@ def within(left: Column, lt: T.DataType, right: Column, rt: T.DataType, toleranc
         # A double outside decimal(38,18) cannot be taken exactly; compare in doubles.
         fallback = F.abs(left.cast("double") - right.cast("double")) <= F.lit(tol)
         near = F.when(diff.isNull() & left.isNotNull() & right.isNotNull(), fallback).otherwise(near)
+        exact, dtype, real = (right, rt, left) if is_fractional(lt) else (left, lt, right)
+        binary = _near_binary(exact, dtype, real.cast("double"), tol)
+        if binary is not None:
+            near = F.coalesce(binary, near)
     return equal | F.coalesce(near, F.lit(False))
 
 

@@ -27,7 +27,6 @@ POSTING_VALUE_COLUMNS = [
     "fx_rate", "amount_base", "units", "value_date", "posted_at", "memo", "tags", "source",
 ]
 SWEEP_TOLERANCES = [0.0, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
-SKEWED_KEY_HOT_GROUP_ROWS = 1_000_000
 
 
 def pairing_sql(expected: str, actual: str, keys: list[str], compare: list[str], numeric: set[str], tolerance: str, status: str = "status") -> str:
@@ -146,12 +145,12 @@ def tolerance_compare_duplicate_keys(spark: SparkSession, data_dir: str) -> Data
     return compare_with_tolerance(e, a, common.TOLERANCE, keys=["journal_ref", "line_no"], compare=["amount", "amount_base"])
 
 
-def tolerance_compare_skewed_key(spark: SparkSession, data_dir: str, hot_group_rows: int = SKEWED_KEY_HOT_GROUP_ROWS) -> DataFrame:
+def tolerance_compare_skewed_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison on (account_id, value_date), whose clearing-account groups are
-    hot: groups estimated above ``hot_group_rows`` are split across tasks."""
+    hot, so the rows of each key are spread over tasks."""
     e, a = common.postings(spark, data_dir)
     return compare_with_tolerance(
-        e, a, common.TOLERANCE, keys=["account_id", "value_date"], compare=["amount", "amount_base"], hot_group_rows=hot_group_rows
+        e, a, common.TOLERANCE, keys=["account_id", "value_date"], compare=["amount", "amount_base"], spread_keys=True
     )
 
 

@@ -1,215 +1,72 @@
-"""Rank pairing when some key groups are too large for one task.
-
-A window partitioned by the key sorts each key group inside one task; a key
-holding a third of the table would put a third of the table there. This
-path splits such groups by ranges of the pairing order:
-
-1. A sample of the key columns estimates group sizes; keys estimated above
-   ``hot_group_rows`` are hot (at most ``MAX_HOT_KEYS`` of them, the largest).
-   No hot key: the ordinary single-shuffle plan runs.
-2. For each hot key, a second, per-key sample of the order values gives its
-   boundaries, at most ``MAX_TOTAL_PIECES`` over all hot keys. They are
-   collected once (a bounded list), so every branch of the plan sees the
-   same boundaries.
-3. Every row gets a piece number: the count of its key's boundaries at or
-   below its order value, found by binary search over the sorted boundaries
-   (0 for keys that are not hot). Equal order values always share a piece,
-   and pieces follow the order.
-4. Identical rows of a side are collapsed map-side into runs with a copy
-   count. One window partitioned by (key, piece) gives each run its start
-   within the piece; a small aggregate of piece sizes (at most hot keys x
-   pieces x 2 rows, broadcast) gives each piece's offset; runs are expanded
-   back to single ranks, long ones in chunks spread over tasks.
-5. The sides meet in an aggregate on (key, rank), which spreads a hot key's
-   pairs over all tasks.
-
-Sampling only decides where groups are cut; every row is ranked and paired,
-so results equal the single-task plan whatever the sample says.
+"""Rank pairing for keys that repeat too often for one task.
+
+A window partitioned by the key sorts each key's rows in one task; a key that
+holds a third of the table would put a third of the table there. This plan
+spreads every key over as many tasks as its rows need:
+
+1. Rows are range partitioned by key, side and pairing order, with a random
+   number last, so that even equal rows can be cut apart. The partitioned rows
+   are stored in the shared checkpoint folder, so all later steps see the same
+   cuts, also after an executor is lost.
+2. Rows are numbered within their range partition, key and side.
+3. A key and side that reach into a partition from earlier ones need an
+   offset: the number of their rows there. Only the first key and side of a
+   partition can do so, which bounds the broadcast table of offsets to one row
+   for each partition.
+4. The sides meet in an aggregate on (key, rank), which spreads the pairs of a
+   frequent key over all tasks.
+
+The cuts decide where rows are numbered, never which rows pair, so results
+equal those of the plan with one window.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tablerecon.functions.values import needs_canonical
-from tablerecon.operators.tolerance import _RANK, _ROW, _S, _pair_local, join_ranked_sides
-
-MAX_HOT_KEYS = 256
-# Pieces over all hot keys together, shared in proportion to their estimated
-# sizes: the boundary list collected and broadcast holds at most this many
-# order values, while one very hot key can still be cut into tens of
-# thousands of tasks.
-MAX_TOTAL_PIECES = 32768
-# Expected sample hits of a group exactly at the threshold.
-SAMPLE_HITS = 400
-# Sampled order values per piece when choosing boundaries.
-SAMPLES_PER_PIECE = 16
+
+from tablerecon.workspace import fresh_path
+
 SEED = 1729
-# Runs of identical rows longer than this are expanded in chunks over tasks.
-RUN_CHUNK = 4096
+_PART = "__tr_part"
+_TIE = "__tr_tie"
+
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = fresh_path(df.sparkSession, "ranked")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def _null_safe_on(left: DataFrame, right: DataFrame, lcols: list[str], rcols: list[str]) -> Column:
+
+def _renamed(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+    names = [f"{c}_at" for c in cols]
+    return df.select(*[F.col(c).alias(n) for c, n in zip(cols, names)], *[c for c in df.columns if c not in cols]), names
+
+
+def _same(cols: list[str], names: list[str]) -> Column:
     cond = F.lit(True)
-    for lc, rc in zip(lcols, rcols):
-        cond = cond & left[lc].eqNullSafe(right[rc])
+    for c, n in zip(cols, names):
+        cond = cond & F.col(c).eqNullSafe(F.col(n))
     return cond
 
 
-SEARCH_STEPS = 17  # binary search steps: enough for 2**17 - 1 boundaries
-
-
-def count_at_or_below(bounds: Column, value: Column) -> Column:
-    """Number of elements of the ascending array ``bounds`` that are <= value,
-    by binary search (a fixed number of halving steps), so a row costs
-    O(log pieces) comparisons rather than one per boundary."""
-    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
-
-    def halve(acc: Column, _: Column) -> Column:
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
-        left = F.struct(lo.alias("lo"), mid.alias("hi"))
-        return F.when(lo >= hi, acc).when(F.element_at(bounds, mid + 1) <= value, right).otherwise(left)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), start, halve)["lo"]
-
-
-def find_hot_keys(u: DataFrame, kcols: list[str], hot_group_rows: int) -> list[tuple]:
-    """(key values..., estimated rows) of the largest groups estimated above
-    ``hot_group_rows``; at most MAX_HOT_KEYS, so the list is bounded."""
-    fraction = min(1.0, SAMPLE_HITS / float(hot_group_rows))
-    est = u.select(*kcols).sample(False, fraction, SEED).groupBy(*kcols).agg(F.count(F.lit(1)).alias("__tr_hits"))
-    hot = est.filter(F.col("__tr_hits") >= fraction * hot_group_rows).orderBy(F.col("__tr_hits").desc()).limit(MAX_HOT_KEYS)
-    return [tuple(r[c] for c in kcols) + (r["__tr_hits"] / fraction,) for r in hot.collect()]
-
-
-def pair_hot_aware(
-    u: DataFrame,
-    kcols: list[str],
-    okey: Column,
-    e_order: list[T.StructField],
-    a_order: list[T.StructField],
-    hot_group_rows: int,
-) -> DataFrame:
-    spark = u.sparkSession
-    hot = find_hot_keys(u, kcols, hot_group_rows)
-    if not hot:
-        return _pair_local(u, kcols, okey, e_order, a_order)
-
-    key_schema = T.StructType([u.schema[c] for c in kcols])
-    hot_fields = [T.StructField(f"__tr_h{i}", f.dataType, True) for i, f in enumerate(key_schema.fields)]
-    plan_rows = []
-    total_est = sum(r[-1] for r in hot)
-    for r in hot:
-        keys, est = r[:-1], r[-1]
-        share = max(2, int(MAX_TOTAL_PIECES * est / total_est))
-        pieces = int(min(share, max(2, math.ceil(est / hot_group_rows))))
-        frac = min(1.0, pieces * SAMPLES_PER_PIECE / max(est, 1.0))
-        plan_rows.append(tuple(keys) + (pieces, frac))
-    hot_df = spark.createDataFrame(
-        plan_rows,
-        T.StructType(hot_fields + [T.StructField("__tr_pieces", T.IntegerType()), T.StructField("__tr_frac", T.DoubleType())]),
-    )
-    hcols = [f.name for f in hot_fields]
-
-    with_okey = u.withColumn("__tr_o", okey)
-    # Per-key sample of order values for the hot keys only (bounded size).
-    samp = (
-        with_okey.select(*kcols, "__tr_o")
-        .join(F.broadcast(hot_df), _null_safe_on(with_okey, hot_df, kcols, hcols))
-        .filter(F.rand(SEED) < F.col("__tr_frac"))
-        .select(*kcols, "__tr_o", "__tr_pieces")
-    )
-    wk = Window.partitionBy(*kcols)
-    samp = samp.select(
-        *kcols,
-        "__tr_o",
-        "__tr_pieces",
-        F.row_number().over(wk.orderBy("__tr_o")).alias("__tr_rn"),
-        F.count(F.lit(1)).over(wk).alias("__tr_cnt"),
-    )
-    step = F.greatest(F.lit(1), F.ceil(F.col("__tr_cnt") / F.col("__tr_pieces")))
-    cuts = samp.filter((F.col("__tr_rn") % step == 0) & (F.col("__tr_rn") < F.col("__tr_cnt")))
-    bounds_rows = cuts.groupBy(*kcols).agg(F.array_sort(F.collect_list("__tr_o")).alias("__tr_bounds")).collect()
-    if not bounds_rows:
-        return _pair_local(u, kcols, okey, e_order, a_order)
-    o_type = with_okey.schema["__tr_o"].dataType
-    bounds_schema = T.StructType(hot_fields + [T.StructField("__tr_bounds", T.ArrayType(o_type, False))])
-    bounds = spark.createDataFrame([tuple(r[c] for c in kcols) + (r["__tr_bounds"],) for r in bounds_rows], bounds_schema)
-
-    # Piece number of every row (0 for keys that are not hot).
-    joined = with_okey.join(F.broadcast(bounds), _null_safe_on(with_okey, bounds, kcols, hcols), "left")
-    piece = F.when(F.col("__tr_bounds").isNull(), F.lit(0)).otherwise(count_at_or_below(F.col("__tr_bounds"), F.col("__tr_o")))
-    pieced = joined.select(*kcols, _S, _ROW, "__tr_o", piece.alias("__tr_piece"))
-
-    # Identical rows of one side are interchangeable, so each run of them is
-    # collapsed map-side into one row with its copy count, ranked as a run,
-    # and expanded back to single ranks afterwards: a key made mostly of one
-    # repeated row never sorts those copies in one task. Rows holding maps or
-    # variants cannot be grouped and are ranked one by one.
-    if needs_canonical(pieced.schema[_ROW].dataType):
-        runs = pieced.withColumn("__tr_c", F.lit(1).cast("bigint"))
-    else:
-        runs = pieced.groupBy(*kcols, "__tr_piece", _S, _ROW, "__tr_o").agg(F.count(F.lit(1)).alias("__tr_c"))
-
-    # Sizes of the pieces of hot keys per side, and each piece's offset.
+def rank_spread(rows: DataFrame, groups: list[str], order: list[Column], rank: str) -> DataFrame:
+    """``rows`` with a column ``rank``: 1, 2, ... within each combination of
+    the ``groups`` columns (null-safe), by ``order``. The rows are stored when
+    this is called."""
+    ranged = rows.withColumn(_TIE, F.rand(SEED)).repartitionByRange(*[F.col(g) for g in groups], *order, F.col(_TIE))
+    placed = _stored(ranged.drop(_TIE).withColumn(_PART, F.spark_partition_id()))
+
+    first = placed.groupBy(_PART).agg(F.min(F.struct(*groups)).alias("at")).select("at.*").distinct()
+    first, names = _renamed(first, groups)
     sizes = (
-        runs.join(F.broadcast(bounds.select(*hcols)), _null_safe_on(runs, bounds, kcols, hcols), "left_semi")
-        .groupBy(*kcols, _S, "__tr_piece")
-        .agg(F.sum("__tr_c").alias("__tr_size"))
-    )
-    before = Window.partitionBy(*kcols, _S).orderBy("__tr_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(k).alias(h) for k, h in zip(kcols, hcols)],
-        F.col(_S).alias("__tr_os"),
-        F.col("__tr_piece").alias("__tr_op"),
-        F.coalesce(F.sum("__tr_size").over(before), F.lit(0)).alias("__tr_offset"),
+        placed.select(*groups, _PART).join(F.broadcast(first), _same(groups, names), "left_semi")
+        .groupBy(*groups, _PART).agg(F.count(F.lit(1)).alias("__tr_size"))
     )
+    before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__tr_offset", F.sum("__tr_size").over(before)).drop("__tr_size").filter("__tr_offset > 0")
+    offsets, names = _renamed(offsets, [*groups, _PART])
 
-    w = Window.partitionBy(*kcols, "__tr_piece").orderBy(F.col(_S).asc(), F.col("__tr_o").asc())
-    numbered = runs.select(
-        *kcols,
-        _S,
-        _ROW,
-        "__tr_piece",
-        "__tr_c",
-        F.coalesce(F.sum("__tr_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__tr_before"),
-        F.sum(F.when(F.col(_S) == 0, F.col("__tr_c")).otherwise(0)).over(Window.partitionBy(*kcols, "__tr_piece")).alias("__tr_ne"),
-    )
-    cond = _null_safe_on(numbered, offsets, kcols, hcols) & (numbered[_S] == offsets["__tr_os"]) & (
-        numbered["__tr_piece"] == offsets["__tr_op"]
-    )
-    # offsets has at most about 2 * MAX_TOTAL_PIECES rows.
-    with_off = numbered.join(F.broadcast(offsets), cond, "left")
-    local = F.when(F.col(_S) == 0, F.col("__tr_before")).otherwise(F.col("__tr_before") - F.col("__tr_ne"))
-    starts = with_off.select(
-        *kcols,
-        _S,
-        _ROW,
-        "__tr_c",
-        (local + F.coalesce(F.col("__tr_offset"), F.lit(0)) + 1).alias("__tr_start"),
-    )
-    return join_ranked_sides(expand_runs(starts, kcols), kcols)
-
-
-def expand_runs(starts: DataFrame, kcols: list[str], chunk: int = RUN_CHUNK) -> DataFrame:
-    """One row per rank of each run ``[__tr_start, __tr_start + __tr_c)``.
-    Long runs are cut into chunks that are spread over tasks before they are
-    expanded."""
-    c, st = F.col("__tr_c"), F.col("__tr_start")
-    keep = [*kcols, _S, _ROW]
-    short = starts.filter(c <= chunk).select(*keep, F.explode(F.sequence(st.cast("int"), (st + c - 1).cast("int"))).alias(_RANK))
-    chunks = (
-        starts.filter(c > chunk)
-        .select(*keep, st.alias("__tr_st"), c.alias("__tr_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(c / chunk).cast("bigint") - 1)).alias("__tr_chunk"))
-        .repartition("__tr_chunk")
-    )
-    lo = F.col("__tr_st") + F.col("__tr_chunk") * chunk
-    hi = F.least(F.col("__tr_st") + F.col("__tr_n") - 1, lo + chunk - 1)
-    long = chunks.select(*keep, F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias(_RANK))
-    return short.unionByName(long)
+    local = F.row_number().over(Window.partitionBy(*groups, _PART).orderBy(*order))
+    numbered = placed.withColumn(rank, local).join(F.broadcast(offsets), _same([*groups, _PART], names), "left")
+    return numbered.select(*rows.columns, (F.col(rank) + F.coalesce("__tr_offset", F.lit(0))).cast("int").alias(rank))

@@ -10,8 +10,8 @@ Plan: both sides are tagged and unioned (no data movement), one window
 partitioned by the key numbers the rows of each side, and an aggregate on
 (key, rank) joins the two sides of each pair. The window's hash partitioning
 on the key already satisfies the aggregate, so the whole comparison costs a
-single shuffle. Keys whose groups are too large for one task take the
-range-split path in :mod:`tablerecon.operators.skew`.
+single shuffle. Where keys may repeat too often for one task, the caller asks
+for the plan of :mod:`tablerecon.operators.skew`, which spreads them.
 """
 
 from __future__ import annotations
@@ -30,12 +30,7 @@ ONLY_EXPECTED = "only_expected"
 ONLY_ACTUAL = "only_actual"
 STATUSES = (MATCH, MISMATCH, ONLY_EXPECTED, ONLY_ACTUAL)
 
-# Key groups estimated above this many rows are split across tasks; None
-# turns the estimate (one sampled scan of the key columns) off.
-DEFAULT_HOT_GROUP_ROWS = 2_000_000
-
 _S = "__tr_s"
-_ROW = "__tr_row"
 _RANK = "__tr_rank"
 _E = "__tr_e"
 _A = "__tr_a"
@@ -61,7 +56,7 @@ def pair_by_rank(
     keys: list[str],
     values: list[str],
     order: list[str],
-    hot_group_rows: int | None = None,
+    spread_keys: bool = False,
 ) -> DataFrame:
     """Pair rows one to one within each key by rank.
 
@@ -71,9 +66,8 @@ def pair_by_rank(
     ``order`` (a subset of ``values``) numbers each side's rows. Keys compare
     null-safe (NULL groups with NULL, NaN with NaN).
 
-    With ``hot_group_rows`` set, key groups estimated to hold more rows than
-    that are split across tasks by ranges of the order, so that a key holding
-    a third of the table does not land in one task."""
+    With ``spread_keys`` the rows of one key are ranked in several tasks, for
+    keys that hold a large share of a table."""
     efields = {f.name: f for f in expected.schema.fields}
     afields = {f.name: f for f in actual.schema.fields}
     for k in keys:
@@ -89,69 +83,52 @@ def pair_by_rank(
             raise ValueError(f"compared column {v!r} is missing on one side")
     kcols = [f"__tr_k{i}" for i in range(len(keys))] or ["__tr_k0"]
 
+    # Each side keeps its own struct, since a column's type may differ between
+    # the sides (a decimal against a double, say).
+    structs = [T.StructType([T.StructField(f"v{j}", fields[v].dataType) for j, v in enumerate(values)]) for fields in (efields, afields)]
+
     def prep(df: DataFrame, fields: dict, side: int) -> DataFrame:
         ks = [canonical(F.col(f"`{k}`"), fields[k].dataType).alias(kc) for k, kc in zip(keys, kcols)]
         if not keys:
             # No key: one group holding every row, under a constant key so
             # that every join stays an equi-join.
             ks = [F.lit(0).alias(kcols[0])]
-        row = F.struct(*[F.col(f"`{v}`").alias(f"v{j}") for j, v in enumerate(values)])
-        return df.select(*ks, F.lit(side).alias(_S), row.alias(_ROW))
+        rows = [F.lit(None).cast(s) for s in structs]
+        rows[side] = F.struct(*[F.col(f"`{v}`").alias(f"v{j}") for j, v in enumerate(values)])
+        return df.select(*ks, F.lit(side).alias(_S), rows[0].alias(_E), rows[1].alias(_A))
 
     u = prep(expected, efields, 0).unionByName(prep(actual, afields, 1))
-    # Order on each side's own types (they may differ, e.g. decimal against
-    # double when a column was retyped); rows of one side only compare with
-    # rows of the same side.
     idx = {v: j for j, v in enumerate(values)}
-    e_order = [T.StructField(f"v{idx[o]}", efields[o].dataType) for o in order]
-    a_order = [T.StructField(f"v{idx[o]}", afields[o].dataType) for o in order]
-    same_order_types = [f.dataType for f in e_order] == [f.dataType for f in a_order]
-    okey = order_struct(F.col(_ROW), e_order) if same_order_types else None
-    if hot_group_rows is not None and okey is not None:
-        from tablerecon.operators.skew import pair_hot_aware
-
-        return pair_hot_aware(u, kcols, okey, e_order, a_order, hot_group_rows)
-    return _pair_local(u, kcols, okey, e_order, a_order)
-
-
-def _side_order(e_order: list[T.StructField], a_order: list[T.StructField], okey: Column | None) -> list[Column]:
-    if okey is not None:
-        return [okey.asc()]
-    # Types differ between sides: order each side on its own struct.
-    return [
-        F.when(F.col(_S) == 0, order_struct(F.col(_ROW), e_order)).asc_nulls_last(),
-        F.when(F.col(_S) == 1, order_struct(F.col(_ROW), a_order)).asc_nulls_last(),
-    ]
+    e_order, a_order = ([T.StructField(f"v{idx[o]}", fields[o].dataType) for o in order] for fields in (efields, afields))
+    if [f.dataType for f in e_order] == [f.dataType for f in a_order]:
+        pair_order = [order_struct(F.when(F.col(_S) == 0, F.col(_E)).otherwise(F.col(_A)), e_order)]
+    else:
+        # The other side's struct is NULL and so the same for all rows of a side.
+        pair_order = [order_struct(F.col(_E), e_order), order_struct(F.col(_A), a_order)]
+    if spread_keys:
+        from tablerecon.operators.skew import rank_spread
+
+        ranked = rank_spread(u, [*kcols, _S], pair_order, _RANK)
+    else:
+        ranked = _rank_by_key(u, kcols, pair_order)
+    # Each (key, rank) holds at most one row of a side. Rows partitioned by
+    # the key need no further shuffle for this.
+    return ranked.groupBy(*kcols, _RANK).agg(
+        F.first(_E, ignorenulls=True).alias(_E), F.first(_A, ignorenulls=True).alias(_A)
+    )
 
 
-def _pair_local(u: DataFrame, kcols: list[str], okey, e_order, a_order) -> DataFrame:
-    w = Window.partitionBy(*kcols).orderBy(F.col(_S).asc(), *_side_order(e_order, a_order, okey))
-    numbered = u.select(
-        *kcols,
-        _S,
-        _ROW,
+def _rank_by_key(u: DataFrame, kcols: list[str], pair_order: list[Column]) -> DataFrame:
+    """Number each side's rows within each key. Partitioning by the key first
+    keeps the sort columns, copies of the values, out of the shuffle."""
+    w = Window.partitionBy(*kcols).orderBy(F.col(_S).asc(), *pair_order)
+    numbered = u.repartition(*kcols).select(
+        "*",
         F.row_number().over(w).alias("__tr_rn"),
         F.sum(1 - F.col(_S)).over(Window.partitionBy(*kcols)).alias("__tr_ne"),
     )
     rn, ne = F.col("__tr_rn"), F.col("__tr_ne")
-    ranked = numbered.select(
-        *kcols,
-        _S,
-        _ROW,
-        F.when(F.col(_S) == 0, rn).otherwise(rn - ne).cast("int").alias(_RANK),
-    )
-    return join_ranked_sides(ranked, kcols)
-
-
-def join_ranked_sides(ranked: DataFrame, kcols: list[str]) -> DataFrame:
-    """Aggregate ranked rows on (key, rank): each group holds at most one row
-    per side. When the input is hash partitioned on the key this needs no
-    further shuffle."""
-    s = F.col(_S)
-    return ranked.groupBy(*kcols, _RANK).agg(
-        F.first(F.when(s == 0, F.col(_ROW)), ignorenulls=True).alias(_E),
-        F.first(F.when(s == 1, F.col(_ROW)), ignorenulls=True).alias(_A),
-    )
+    return numbered.select(*kcols, _E, _A, F.when(F.col(_S) == 0, rn).otherwise(rn - ne).cast("int").alias(_RANK))
 
 
 def compare_with_tolerance(
@@ -163,7 +140,7 @@ def compare_with_tolerance(
     carry: list[str] | None = None,
     order: list[str] | None = None,
     mapping: dict[str, str] | None = None,
-    hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
+    spread_keys: bool = False,
     status_col: str = "status",
     rank_col: str = "pair_rank",
 ) -> DataFrame:
@@ -177,9 +154,9 @@ def compare_with_tolerance(
     - ``order``: ranking order within a key; by default the compared then the
       carried columns, each ascending with NaN above numbers and NULL last.
     - ``mapping``: expected name -> actual name, for schemas that drifted.
-    - ``hot_group_rows``: key groups estimated (from a sample of the key
-      columns) above this size are split across tasks; None skips the
-      estimate and sorts every key group in one task.
+    - ``spread_keys``: rank the rows of each key in several tasks. Choose it
+      when one key may hold a large share of a table; it costs two more
+      shuffles and stores the rows in the checkpoint folder when called.
 
     Output: the keys, ``pair_rank``, then ``<c>_expected``, ``<c>_actual``
     and ``<c>_equal`` per compared column (``_equal`` never NULL and false
@@ -215,7 +192,7 @@ def compare_with_tolerance(
 
     efields = {f.name: f.dataType for f in expected.schema.fields}
     afields = {f.name: f.dataType for f in actual.schema.fields}
-    paired = pair_by_rank(expected, actual, keys, values, order, hot_group_rows)
+    paired = pair_by_rank(expected, actual, keys, values, order, spread_keys)
 
     e_present = F.col(_E).isNotNull()
     a_present = F.col(_A).isNotNull()

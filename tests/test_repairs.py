@@ -1,7 +1,11 @@
 """Small tables, made up for the tests, with answers worked out by hand."""
 
+from decimal import Decimal
+from fractions import Fraction
+
 import pytest
 
+from tablerecon import compare_with_tolerance
 from tablerecon.operators.fingerprint import fingerprint_compare
 from tablerecon.operators.matching import _max_flow, max_matching
 from tablerecon.plans.validate import BATCH_REPORT_SCHEMA, ValidationFailed, gate, raise_on_failure, validate_frames
@@ -47,3 +51,12 @@ def test_skipped_pair_leaves_no_old_differences(spark, scratch):
 def test_names_with_a_hyphen(spark):
     spark.range(3).createOrReplaceTempView("`night-run`")
     assert TableResolver(spark).read("night-run").count() == 3
+
+
+def test_decimal_against_the_exact_value_of_a_double(spark):
+    pairs = [("1000.07", 1000.08), ("1000.07", 1000.06), ("0.02", 0.01), ("0.01", 0.02), ("-5.01", -5.0), ("-0.01", 0.0), ("7.10", 7.1), ("-3.33", -3.34), ("9999999999.99", 1e300)]
+    old = spark.createDataFrame([(i, Decimal(d)) for i, (d, _) in enumerate(pairs)], "id int, v decimal(12,2)")
+    new = spark.createDataFrame([(i, x) for i, (_, x) in enumerate(pairs)], "id int, v double")
+    found = {r["id"]: r["v_equal"] for r in compare_with_tolerance(old, new, 0.01, keys=["id"]).collect()}
+    want = {i: abs(Fraction(d) - Fraction(x)) <= Fraction("0.01") for i, (d, x) in enumerate(pairs)}
+    assert found == want and not found[0]

@@ -1,5 +1,6 @@
-"""The range-split pairing of hot keys gives exactly the single-task result."""
+"""Pairing with keys spread over tasks gives exactly the result of one window."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablerecon import compare_with_tolerance
@@ -8,7 +9,15 @@ from tests.oracle import spark_bag
 
 def uses_pieces(df) -> bool:
     text = df.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    return "__tr_piece" in text
+    return "__tr_part" in text
+
+
+@pytest.fixture(autouse=True)
+def several_partitions(spark):
+    # Small inputs would otherwise be merged into one range partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def ledger_like(spark, n, side):
@@ -27,7 +36,7 @@ def test_hot_key_path_equals_local_path(spark):
     e = ledger_like(spark, 3000, "expected")
     a = ledger_like(spark, 2900, "actual")
     local = compare_with_tolerance(e, a, 0.01, keys=["acct"], compare=["amt"])
-    split = compare_with_tolerance(e, a, 0.01, keys=["acct"], compare=["amt"], hot_group_rows=100)
+    split = compare_with_tolerance(e, a, 0.01, keys=["acct"], compare=["amt"], spread_keys=True)
     assert uses_pieces(split) and not uses_pieces(local)
     assert spark_bag(split) == spark_bag(local)
     assert local.count() == 3000
@@ -37,7 +46,7 @@ def test_hot_key_path_with_null_keys(spark):
     e = spark.range(600).select(F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.lit(1)).cast("int").alias("k"), (F.col("id") % 7).cast("double").alias("v"))
     a = spark.range(590).select(F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.lit(1)).cast("int").alias("k"), (F.col("id") % 7).cast("double").alias("v"))
     local = compare_with_tolerance(e, a, 0.01, keys=["k"])
-    split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=50)
+    split = compare_with_tolerance(e, a, 0.01, keys=["k"], spread_keys=True)
     assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
 
@@ -45,8 +54,8 @@ def test_hot_key_path_with_null_keys(spark):
 def test_no_key_comparison_splits_without_a_cross_join(spark):
     e = spark.range(400).select((F.col("id") % 37).cast("double").alias("v"))
     a = spark.range(400).select(((F.col("id") * 11) % 37).cast("double").alias("v"))
-    local = compare_with_tolerance(e, a, 0.01, keys=[], hot_group_rows=None)
-    split = compare_with_tolerance(e, a, 0.01, keys=[], hot_group_rows=50)
+    local = compare_with_tolerance(e, a, 0.01, keys=[])
+    split = compare_with_tolerance(e, a, 0.01, keys=[], spread_keys=True)
     assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
     text = split.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(split._jdf.queryExecution(), "formatted")
@@ -65,8 +74,8 @@ def test_hot_key_path_with_nested_and_text_columns(spark):
         )
 
     e, a = side(1200, 0.0), side(1150, 0.004)
-    local = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=None)
-    split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=60)
+    local = compare_with_tolerance(e, a, 0.01, keys=["k"])
+    split = compare_with_tolerance(e, a, 0.01, keys=["k"], spread_keys=True)
     assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
 
@@ -82,21 +91,19 @@ def test_hot_key_made_of_one_repeated_row(spark):
         return rep.unionByName(other)
 
     e, a = side(9000, 40), side(8700, 37)
-    local = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=None)
-    split = compare_with_tolerance(e, a, 0.01, keys=["k"], hot_group_rows=500)
+    local = compare_with_tolerance(e, a, 0.01, keys=["k"])
+    split = compare_with_tolerance(e, a, 0.01, keys=["k"], spread_keys=True)
     assert uses_pieces(split)
     assert spark_bag(split) == spark_bag(local)
 
 
-def test_piece_search_matches_bisect(spark):
-    from bisect import bisect_right
+def test_many_hot_keys_and_differing_types(spark):
+    # Made-up rows: 300 keys of equal size, a decimal on one side and a double on the other.
+    def side(n, dtype):
+        return spark.range(n).select((F.col("id") % 300).alias("k"), (F.col("id") * 37 % 101 / 4).cast(dtype).alias("v"))
 
-    from tablerecon.operators.skew import count_at_or_below
-
-    bounds = [1, 3, 3, 3, 7, 10, 15, 15, 20]
-    vals = list(range(-1, 23))
-    df = spark.createDataFrame([(v, bounds) for v in vals] + [(5, [])], "v int, b array<int>")
-    got = {(r["v"], len(r["b"])): r["n"] for r in df.select("v", "b", count_at_or_below(F.col("b"), F.col("v")).alias("n")).collect()}
-    for v in vals:
-        assert got[(v, len(bounds))] == bisect_right(bounds, v)
-    assert got[(5, 0)] == 0
+    e, a = side(6000, "decimal(12,2)"), side(5900, "double")
+    local = compare_with_tolerance(e, a, 0.01, keys=["k"])
+    split = compare_with_tolerance(e, a, 0.01, keys=["k"], spread_keys=True)
+    assert split.schema["v_expected"].dataType.simpleString() == "decimal(12,2)"
+    assert spark_bag(split) == spark_bag(local)
