@@ -29,11 +29,12 @@ def main(argv: list[str] | None = None) -> int:
     v.add_argument("--output", default=None, help="export folder; nothing is written without it")
     v.add_argument("--report", default=None, help="folder to store the full report and the verdict in")
     v.add_argument("--checks", default=",".join(CHECKS), help="checks that must pass (comma separated)")
+    v.add_argument("--tolerance", type=float, default=None, help="tolerance of pairs whose plan row names none")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tablerecon").getOrCreate()
     resolver = TableResolver(spark, args.tables)
-    report = validate_tables(spark, resolver, resolver.read(args.plan), args.process, args.output)
+    report = validate_tables(spark, resolver, resolver.read(args.plan), args.process, args.output, default_tolerance=args.tolerance)
     verdicts = gate(report, tuple(c for c in args.checks.split(",") if c), args.process)
     if args.report:
         report.write.mode("overwrite").parquet(f"{args.report}/checks")

@@ -21,6 +21,12 @@ PROJECTED_COLUMNS = [
 ]
 
 
+ACCOUNT_COLUMNS = [
+    "account_id", "account_code", "holder_name", "branch_code", "product", "opened_on",
+    "credit_limit", "risk_score", "status", "closed_at", "updated_at",
+]
+
+
 def _bag_sql(columns: str, expected: str, actual: str) -> str:
     return f"""
 WITH u AS (
@@ -42,6 +48,11 @@ EXACT_DIFF_PROJECTED_SQL = _bag_sql(", ".join(PROJECTED_COLUMNS), "postings_lega
 EXACT_DIFF_FX_SQL = _bag_sql(
     "rate_date, base_ccy, quote_ccy, rate, inverse_rate, rate_source, loaded_at", "fx_rates_legacy", "fx_rates_rebuilt"
 )
+ACCOUNTS_EXACT_DIFF_MAPPED_SQL = _bag_sql(
+    ", ".join(ACCOUNT_COLUMNS),
+    "(SELECT * REPLACE (CAST(credit_limit AS DOUBLE) AS credit_limit) FROM accounts_legacy)",
+    "(SELECT *, holder_nm AS holder_name FROM accounts_rebuilt)",
+)
 MISSING_ROWS_SQL = f"SELECT {POSTING_COLUMNS} FROM postings_legacy EXCEPT ALL SELECT {POSTING_COLUMNS} FROM postings_rebuilt"
 UNEXPECTED_ROWS_SQL = f"SELECT {POSTING_COLUMNS} FROM postings_rebuilt EXCEPT ALL SELECT {POSTING_COLUMNS} FROM postings_legacy"
 DISTINCT_DIFFERENCE_SQL = f"SELECT {POSTING_COLUMNS} FROM postings_rebuilt EXCEPT SELECT {POSTING_COLUMNS} FROM postings_legacy"
@@ -157,6 +168,16 @@ def exact_diff_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.exact_diff(e, a)
 
 
+def accounts_exact_diff_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bag difference of the account tables once their schemas agree:
+    holder_nm is read as holder_name, migrated_at is left out and credit
+    limits are doubles on both sides."""
+    e, a = common.accounts(spark, data_dir)
+    a = a.withColumnRenamed("holder_nm", "holder_name")
+    as_double = {"credit_limit": F.col("credit_limit").cast("double")}
+    return ex.exact_diff(e.withColumns(as_double).select(ACCOUNT_COLUMNS), a.withColumns(as_double).select(ACCOUNT_COLUMNS))
+
+
 def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting ids whose rows differ as bags, with copy counts per side and
     whether only the counts differ."""

@@ -226,3 +226,45 @@ SELECT value_date,
        CAST(count(*) FILTER (WHERE s = 1 AND late) AS BIGINT) AS actual_late
 FROM u GROUP BY value_date
 """
+
+
+def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency pair (in upper case), the rate dates that only one side
+    has and the dates on which a side's rates are all NaN, a gap in its feed.
+    Rows are reduced to one per pair and date before the lists are built."""
+    e, a = common.fx_rates(spark, data_dir)
+    cols = [F.upper("base_ccy").alias("base_ccy"), F.upper("quote_ccy").alias("quote_ccy"), F.col("rate_date"), F.isnan("rate").alias("__tr_nan")]
+    u = tag_sides(e.select(*cols), a.select(*cols), ["base_ccy", "quote_ccy", "rate_date", "__tr_nan"])
+    s, nan = F.col(SIDE), F.col("__tr_nan")
+    days = u.groupBy("base_ccy", "quote_ccy", "rate_date").agg(
+        F.bool_or(s == 0).alias("in_e"),
+        F.bool_or(s == 1).alias("in_a"),
+        F.bool_and(F.when(s == 0, nan)).alias("nan_e"),
+        F.bool_and(F.when(s == 1, nan)).alias("nan_a"),
+    )
+    dates = lambda condition: F.sort_array(F.collect_list(F.when(condition, F.col("rate_date"))))
+    return days.groupBy("base_ccy", "quote_ccy").agg(
+        dates(~F.col("in_a")).alias("only_expected_dates"),
+        dates(~F.col("in_e")).alias("only_actual_dates"),
+        dates(F.col("nan_e")).alias("expected_nan_dates"),
+        dates(F.col("nan_a")).alias("actual_nan_dates"),
+    )
+
+
+FX_RATE_GAPS_SQL = """
+WITH u AS (
+  SELECT upper(base_ccy) AS base_ccy, upper(quote_ccy) AS quote_ccy, rate_date, CAST(rate AS VARCHAR) = 'nan' AS gap, 0 AS s FROM fx_rates_legacy
+  UNION ALL
+  SELECT upper(base_ccy), upper(quote_ccy), rate_date, CAST(rate AS VARCHAR) = 'nan', 1 FROM fx_rates_rebuilt
+), d AS (
+  SELECT base_ccy, quote_ccy, rate_date, count(*) FILTER (WHERE s = 0) AS e, count(*) FILTER (WHERE s = 1) AS a,
+         count(*) FILTER (WHERE s = 0 AND gap) AS ge, count(*) FILTER (WHERE s = 1 AND gap) AS ga
+  FROM u GROUP BY ALL
+)
+SELECT base_ccy, quote_ccy,
+       coalesce(list(rate_date ORDER BY rate_date) FILTER (WHERE a = 0), []) AS only_expected_dates,
+       coalesce(list(rate_date ORDER BY rate_date) FILTER (WHERE e = 0), []) AS only_actual_dates,
+       coalesce(list(rate_date ORDER BY rate_date) FILTER (WHERE e > 0 AND ge = e), []) AS expected_nan_dates,
+       coalesce(list(rate_date ORDER BY rate_date) FILTER (WHERE a > 0 AND ga = a), []) AS actual_nan_dates
+FROM d GROUP BY base_ccy, quote_ccy
+"""

@@ -23,14 +23,21 @@ from pyspark.sql import types as T
 from tablerecon.functions.values import canonical
 from tablerecon.operators.exact import diff_side_totals
 from tablerecon.operators.tolerance import compare_with_tolerance, status_counts
+from tablerecon.plans.resume import path_exists
+
+#: Names the folder of each batch; unlike ``batch``, no table has such a column.
+BATCH_FOLDER = "__tr_batch"
 
 
 def _run(writer, checkpoint: str, available_now: bool, timeout: float | None):
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     q = w.start()
-    if available_now:
-        q.awaitTermination(timeout)
+    if available_now and timeout is None:
+        q.awaitTermination()
+    elif available_now and not q.awaitTermination(timeout):
+        q.stop()
+        raise TimeoutError(f"the stream had not landed after {timeout} seconds; start it again to go on")
     return q
 
 
@@ -40,13 +47,13 @@ def _positional(df: DataFrame) -> DataFrame:
 
 def land_row_counts(stream: DataFrame, state_dir: str, available_now: bool = True, timeout: float | None = None):
     """Start (or resume) the query that stores, per micro-batch, the count of
-    each distinct landed row under ``<state_dir>/counts/batch=<id>``."""
+    each distinct landed row under ``<state_dir>/counts/__tr_batch=<id>``."""
     counts = os.path.join(state_dir, "counts")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         p = _positional(batch)
         g = p.groupBy(*p.columns).agg(F.count(F.lit(1)).cast("bigint").alias("__tr_n"))
-        g.write.mode("overwrite").parquet(os.path.join(counts, f"batch={batch_id:012d}"))
+        g.write.mode("overwrite").parquet(os.path.join(counts, f"{BATCH_FOLDER}={batch_id:012d}"))
 
     return _run(stream.writeStream.foreachBatch(per_batch), os.path.join(state_dir, "checkpoint"), available_now, timeout)
 
@@ -58,11 +65,9 @@ def landed_exact_diff(spark: SparkSession, expected: DataFrame, actual_schema: T
     counts = os.path.join(state_dir, "counts")
     e = _positional(expected).withColumn("__tr_w", F.lit(1).cast("bigint"))
     cols = [c for c in e.columns if c != "__tr_w"]
-    try:
-        landed = spark.read.parquet(counts).select(*cols, (-F.col("__tr_n")).alias("__tr_w"))
-    except Exception:
-        landed = None
-    u = e if landed is None else e.unionByName(landed)
+    u = e
+    if path_exists(spark, counts):
+        u = e.unionByName(spark.read.parquet(counts).select(*cols, (-F.col("__tr_n")).alias("__tr_w")))
     net = u.groupBy(*cols).agg(F.sum("__tr_w").alias("__tr_net")).filter(F.col("__tr_net") != 0)
     d = net.select(
         F.when(F.col("__tr_net") > 0, F.lit("only_expected")).otherwise(F.lit("only_actual")).alias("side"),
@@ -73,21 +78,20 @@ def landed_exact_diff(spark: SparkSession, expected: DataFrame, actual_schema: T
 
 def land_rows(stream: DataFrame, state_dir: str, available_now: bool = True, timeout: float | None = None):
     """Start (or resume) the query that stores each micro-batch's rows under
-    ``<state_dir>/landed/batch=<id>``."""
+    ``<state_dir>/landed/__tr_batch=<id>``."""
     landed = os.path.join(state_dir, "landed")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(landed, f"batch={batch_id:012d}"))
+        batch.write.mode("overwrite").parquet(os.path.join(landed, f"{BATCH_FOLDER}={batch_id:012d}"))
 
     return _run(stream.writeStream.foreachBatch(per_batch), os.path.join(state_dir, "checkpoint"), available_now, timeout)
 
 
 def landed_rows(spark: SparkSession, schema: T.StructType, state_dir: str) -> DataFrame:
     landed = os.path.join(state_dir, "landed")
-    try:
-        return spark.read.schema(schema).parquet(landed).select(*[f"`{c}`" for c in schema.fieldNames()])
-    except Exception:
+    if not path_exists(spark, landed):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(landed).select(*[f"`{c}`" for c in schema.fieldNames()])
 
 
 def landed_key_status(spark: SparkSession, expected: DataFrame, schema: T.StructType, state_dir: str, keys: list[str], tolerance: float) -> DataFrame:
@@ -115,10 +119,8 @@ def landed_group_counts(spark: SparkSession, expected: DataFrame, by: str, by_ty
     """``<by>, expected_rows, actual_rows, rows_equal`` over the groups of
     either side."""
     counts = os.path.join(state_dir, "counts")
-    try:
-        landed = spark.read.schema(T.StructType([T.StructField(by, by_type), T.StructField("rows", T.LongType())])).parquet(counts)
-    except Exception:
-        landed = spark.createDataFrame([], T.StructType([T.StructField(by, by_type), T.StructField("rows", T.LongType())]))
+    schema = T.StructType([T.StructField(by, by_type), T.StructField("rows", T.LongType())])
+    landed = spark.read.schema(schema).parquet(counts) if path_exists(spark, counts) else spark.createDataFrame([], schema)
     e = expected.groupBy(by).agg(F.count(F.lit(1)).cast("bigint").alias("expected_rows"))
     a = landed.select(F.col(by).alias("__tr_b"), F.col("rows").alias("actual_rows"))
     j = e.join(a, e[by].eqNullSafe(a["__tr_b"]), "full_outer")
