@@ -3,7 +3,10 @@
 Each distinct word of a text sets one of a fixed number of features. The model
 adds a weight per feature and a weight per pair of features, the latter as the
 inner product of two short vectors, so it learns that words are worse together
-than apart. It is fitted in numpy on a bounded sample of labelled texts.
+than apart. Every feature can carry weights, also one that is as common in
+either class: it may only matter beside another. Regularisation silences those
+that tell nothing. The model is fitted in numpy on a bounded sample of labelled
+texts.
 """
 
 from __future__ import annotations
@@ -22,8 +25,6 @@ from tablerecon.llm.common import read_table
 from tablerecon.llm.language import held_out
 
 BUCKETS = 1 << 18
-#: Features that tell the classes apart best; all others weigh nothing.
-FEATURES = 1024
 FACTORS = 6
 #: The most labelled texts of each class for training.
 TRAIN_TEXTS = 12_000
@@ -39,66 +40,95 @@ def term_buckets(text: str) -> np.ndarray:
 
 @dataclass
 class FactorizationMachine:
-    """``slot``: for each bucket its feature, or the last one, which weighs
-    nothing. ``linear`` and ``factors`` are by feature."""
+    """``linear`` and ``factors`` are by bucket, with a last row that weighs
+    nothing. ``scale`` and ``shift`` make a chance of the weighted sum."""
 
-    slot: np.ndarray
     bias: float
     linear: np.ndarray
     factors: np.ndarray
+    scale: float = 1.0
+    shift: float = 0.0
 
     def score(self, buckets: list[np.ndarray]) -> np.ndarray:
         """The chance of class 1 for each set of buckets."""
+        return _chance(self.scale * self.sums(buckets) + self.shift)
+
+    def sums(self, buckets: list[np.ndarray]) -> np.ndarray:
         starts = np.cumsum([0, *(len(b) + 1 for b in buckets[:-1])])
-        blank = np.array([-1], dtype=np.int32)
-        slots = self.slot[np.concatenate([part for b in buckets for part in (b, blank)])]
+        blank = np.array([BUCKETS], dtype=np.int32)
+        slots = np.concatenate([part for b in buckets for part in (b, blank)])
         v = self.factors[slots]
         pairs = (np.add.reduceat(v, starts) ** 2 - np.add.reduceat(v * v, starts)).sum(axis=1) / 2
-        z = self.bias + np.add.reduceat(self.linear[slots], starts) + pairs
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-
-
-def train_machine(buckets: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 30, rate: float = 0.6, decay: float = 1e-4, seed: int = 3) -> FactorizationMachine:
-    """Fit by Adagrad on the weighted logistic loss, over the features whose
-    share differs most between the classes for its standard error."""
-    n1, n0 = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))
-    of = lambda y: np.bincount(np.concatenate([b for b, k in zip(buckets, labels) if k == y] or [np.zeros(0, np.int32)]), minlength=BUCKETS)
-    hit, miss = of(1), of(0)
-    share = (hit + miss + 1) / (n1 + n0 + 2)
-    gap = (hit / n1 - miss / n0) / np.sqrt(share * (1 - np.minimum(share, 0.999)) * (1 / n1 + 1 / n0))
-    gap[(hit + miss) < 3] = 0
-    chosen = np.argsort(-np.abs(gap), kind="stable")[:FEATURES]
-    slot = np.full(BUCKETS + 1, FEATURES, dtype=np.int32)
-    slot[chosen] = np.arange(len(chosen))
-    x = [s[s < FEATURES] for s in (slot[b] for b in buckets)]
+        return self.bias + np.add.reduceat(self.linear[slots], starts) + pairs
+
+
+def _chance(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
+def _calibrate(sums: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Scale and shift by Newton's method on the weighted logistic loss, held
+    near 1 and 0 where there are few texts."""
+    x, at = np.stack([np.clip(sums, -30, 30), np.ones(len(sums))], axis=1), np.array([1.0, 0.0])
+    for _ in range(30):
+        p = _chance(x @ at)
+        slope = x.T @ (weights * (p - labels)) + (at - [1, 0])
+        at = at - np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
+    return (float(at[0]), float(at[1])) if np.isfinite(at).all() and at[0] > 0 else (1.0, 0.0)
+
+
+def train_machine(
+    buckets: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 16, rate: float = 0.2, decay: float = 1e-4, pair_decay: float = 1e-2, seed: int = 3
+) -> FactorizationMachine:
+    """Fit by Adagrad on the weighted logistic loss, over all buckets.
+
+    Each step touches only the buckets of its texts. The rarer a bucket, the
+    stronger the decay of a step, so that all decay alike over an epoch. Texts
+    fit better than unseen ones do, so every eighth is left out of the fit and
+    tells how sums turn into chances."""
     random = np.random.default_rng(seed)
-    base = float(np.clip((labels * weights).sum() / weights.sum(), 1e-4, 1 - 1e-4))
-    bias, linear = np.array([np.log(base / (1 - base))]), np.zeros(FEATURES + 1)
-    factors = random.normal(0, 0.01, (FEATURES + 1, FACTORS))
-    factors[FEATURES] = 0
-    seen = [np.full_like(p, 1e-2) for p in (bias, linear, factors)]
     weights = weights / weights.mean()
+    order = random.permutation(len(buckets))
+    apart, fitted = order[::8], np.delete(order, np.s_[::8]) if len(order) >= 16 else order
+    base = float(np.clip((labels * weights).sum() / weights.sum(), 1e-4, 1 - 1e-4))
+    bias, linear = np.log(base / (1 - base)), np.zeros(BUCKETS + 1)
+    factors = random.normal(0, 0.01, (BUCKETS + 1, FACTORS))
+    seen_bias, seen_linear, seen_factors = 1e-2, np.full_like(linear, 1e-2), np.full_like(factors, 1e-2)
+    steps, touched = [], np.zeros(BUCKETS + 1)
+    for rows in np.array_split(fitted, max(1, len(fitted) // 64)):
+        terms, at = np.unique(np.concatenate([buckets[i] for i in rows]), return_inverse=True)
+        touched[terms] += 1
+        steps.append((rows, terms, at.astype(np.int32), np.repeat(np.arange(len(rows), dtype=np.int32), [len(buckets[i]) for i in rows])))
+    rarity = len(steps) / np.maximum(touched, 1)
     for epoch in range(epochs):
         # Single features first: pairs then explain what these leave open.
         with_pairs = epoch >= epochs // 2
-        for rows in np.array_split(random.permutation(len(x)), max(1, len(x) // 64)):
-            flat = np.concatenate([x[i] for i in rows])
-            owner = np.repeat(np.arange(len(rows)), [len(x[i]) for i in rows])
-            v = factors[flat]
-            total = np.zeros((len(rows), FACTORS))
-            np.add.at(total, owner, v)
-            square = np.bincount(owner, (v * v).sum(axis=1), minlength=len(rows))
-            z = bias[0] + np.bincount(owner, linear[flat], minlength=len(rows)) + ((total**2).sum(axis=1) - square) / 2
-            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[rows]) * weights[rows] / len(rows)
-            g_linear = np.bincount(flat, error[owner], minlength=FEATURES + 1) + decay * linear
-            g_factors = decay * factors
-            np.add.at(g_factors, flat, error[owner][:, None] * (total[owner] - v))
-            grads = (np.array([error.sum()]), g_linear, g_factors)
-            for p, g, s in list(zip((bias, linear, factors), grads, seen))[: 3 if with_pairs else 2]:
-                s += g * g
-                p -= rate * g / np.sqrt(s)
-            linear[FEATURES], factors[FEATURES] = 0, 0
-    return FactorizationMachine(slot, float(bias[0]), linear, factors)
+        for step in random.permutation(len(steps)):
+            rows, terms, at, owner = steps[step]
+            by_text = lambda x: np.bincount(owner, x[at], minlength=len(rows))
+            by_term = lambda x: np.bincount(at, x[owner], minlength=len(terms))
+            w, z = linear[terms], bias + by_text(linear[terms])
+            if with_pairs:
+                v = factors[terms]
+                total = np.stack([by_text(column) for column in v.T], axis=1)
+                z += ((total**2).sum(axis=1) - by_text((v * v).sum(axis=1))) / 2
+            error = (_chance(z) - labels[rows]) * weights[rows] / len(rows)
+            seen_bias += error.sum() ** 2
+            bias -= rate * error.sum() / np.sqrt(seen_bias)
+            slope = by_term(error)
+            seen_linear[terms] += slope**2
+            pace = rate / np.sqrt(seen_linear[terms])
+            linear[terms] = (w - pace * slope) / (1 + pace * decay * rarity[terms])
+            if with_pairs:
+                slopes = np.stack([by_term(column) for column in (error[:, None] * total).T], axis=1) - slope[:, None] * v
+                seen_factors[terms] += slopes**2
+                pace = rate / np.sqrt(seen_factors[terms])
+                factors[terms] = (v - pace * slopes) / (1 + pace * pair_decay * rarity[terms][:, None])
+    factors[touched == 0] = 0
+    machine = FactorizationMachine(float(bias), linear.astype(np.float32), factors.astype(np.float32))
+    if len(fitted) < len(order):
+        machine.scale, machine.shift = _calibrate(machine.sums([buckets[i] for i in apart]), labels[apart], weights[apart])
+    return machine
 
 
 def fit_toxicity(

@@ -19,7 +19,7 @@ from tablerecon.llm.packing import pack_tokens
 from tablerecon.llm.sharding import shard_by_size
 from tablerecon.llm.simhash import covering_masks, near_copies, spanning_links
 from tablerecon.llm.surrogates import replace_personal_data
-from tablerecon.llm.toxicity import fit_toxicity, score_toxicity
+from tablerecon.llm.toxicity import fit_toxicity, score_toxicity, train_machine
 
 
 def test_packed_tokens_are_whole(odd_docs, no_docs, tokenizer_dir):
@@ -168,3 +168,13 @@ def test_toxicity_learns_a_word(labelled, odd_docs, no_docs):
     assert found.filter((F.col("score") >= 0.3) == (F.col("toxic") == 1)).count() == 400
     assert score_toxicity(odd_docs, model).filter("score between 0 and 1").count() == odd_docs.count()
     assert score_toxicity(no_docs, None).count() == 0
+
+
+def test_toxicity_learns_a_pair_of_words_common_in_both_classes():
+    # Class 1 has both of the words 1 and 2 or neither, class 0 has one of them.
+    random = np.random.default_rng(0)
+    pairs = [[1], [1, 2], [2], [3]]
+    texts = [np.unique([*pairs[i % 4], *random.integers(10, 3000, 20)]).astype(np.int32) for i in range(4000)]
+    labels = np.arange(4000) % 2
+    found = train_machine(texts[:3000], labels[:3000], np.ones(3000)).score(texts[3000:])
+    assert ((found > 0.5) == labels[3000:]).mean() > 0.95
