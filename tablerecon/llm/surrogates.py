@@ -7,6 +7,10 @@ entity has one surrogate in all documents, and nobody without the key can
 recompute them. Surrogates that two entities share, or that equal a real
 entity, are drawn again until all are distinct.
 
+Names are replaced word by word: a title tells where a person is named, and the
+words found there are then replaced wherever they stand in the document. So
+full names, short forms and bare surnames of one person stay together.
+
 Only DataFrame functions are used; entities are shuffled on their own, and
 texts once, to meet their surrogates.
 """
@@ -36,13 +40,17 @@ SYLLABLES = {
     "cyrillic": ["ба", "де", "фи", "го", "лу", "ма", "не", "пи", "ро", "су", "та", "ве", "ви", "зо", "ка", "ре"],
 }
 _ALL_TITLES = "|".join(t for titles in TITLES.values() for t in titles)
-_NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+#: Words in lower case that may stand within a name.
+PARTICLES = ["de", "de la", "de las", "de los", "del", "da", "do", "dos", "das", "di", "della", "du", "van", "van de", "van den", "van der", "von", "von der", "y", "bin", "ibn", "al", "el"]
+#: One word of a name, without a genitive 's.
+_NAME = r"(?<![\p{L}\p{M}\p{N}])\p{Lu}(?:[\p{L}\p{M}]++(?:['’](?![sS](?!\p{L}))[\p{L}\p{M}]++)?+|['’][\p{L}\p{M}]{2,}+)"
+_BEFORE_NAME = rf"(?:(?:{'|'.join(sorted(PARTICLES, key=len, reverse=True))}) )?+(?:\p{{Lu}}\. ?)*+(?!(?:{_ALL_TITLES})[. ])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: The kinds of entities, in order of precedence where two match. A run of
 #: characters is tried once, so long texts without breaks cost no more.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_ALL_TITLES})\.? {_NAME}(?: {_NAME})?",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_ALL_TITLES})\.? {_BEFORE_NAME}{_NAME}(?:[ -]{_BEFORE_NAME}{_NAME})*+",
     "ip": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9A-Za-z])",
@@ -65,17 +73,37 @@ def _kind(entity: Column) -> Column:
 
 
 def _identity(kind: Column, entity: Column) -> Column:
-    """What makes two mentions the same: digits alone, letters without case,
-    and for a person the gender in front."""
+    """What makes two mentions the same: digits alone, and letters without case."""
     numbers = F.regexp_replace(entity, "[^0-9A-Za-z]", "")
-    female = entity.rlike(f"^(?:{'|'.join(TITLES['f'])})[. ]")
-    name = F.upper(F.regexp_replace(entity, rf"^(?:{_ALL_TITLES})\.? ", ""))
-    return (
-        F.when(kind == "person", F.concat(F.when(female, "f").otherwise("m"), name))
-        .when(kind.isin("email", "secret"), F.lower(entity)).when(kind == "ip", entity).otherwise(numbers)
+    return F.when(kind.isin("email", "secret"), F.lower(entity)).when(kind == "ip", entity).otherwise(numbers)
+
+
+def _name_words(persons: DataFrame) -> DataFrame:
+    """``_id``, ``word`` in upper case, ``kind`` and ``identity`` for each word
+    of the names in a document. The first of several words is a given name,
+    told apart by gender, and stays one where it stands alone in the document;
+    all others are family names."""
+    female = F.col("entity").rlike(f"^(?:{'|'.join(TITLES['f'])})[. ]")
+    name = F.regexp_replace("entity", rf"^(?:{_ALL_TITLES})\.? ", "")
+    words = persons.select("_id", F.when(female, "f").otherwise("m").alias("gender"), F.regexp_extract_all(name, F.lit(_NAME), F.lit(0)).alias("words"))
+    each = words.select("_id", "gender", (F.size("words") > 1).alias("full"), F.posexplode("words").alias("at", "word"))
+    given = F.min(F.when(F.col("full") & (F.col("at") == 0), F.col("gender")))
+    return each.groupBy("_id", F.upper("word").alias("word")).agg(given.alias("given")).select(
+        "_id", "word", F.when(F.col("given").isNull(), "family").otherwise("given").alias("kind"),
+        F.concat(F.coalesce("given", F.lit("")), F.col("word")).alias("identity"),
     )
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with each word that ``names`` holds replaced, in its own case."""
+    def new(word: Column) -> Column:
+        found = F.try_element_at(names, F.upper(word))
+        return F.when(found.isNull(), word).when(word == F.upper(word), found).otherwise(F.initcap(found))
+
+    pairs = F.arrays_zip(F.split(text, _NAME, -1).alias("part"), F.regexp_extract_all(text, F.lit(_NAME), F.lit(0)).alias("word"))
+    return F.array_join(F.transform(pairs, lambda x: F.concat(x["part"], F.when(x["word"].isNull(), "").otherwise(new(x["word"])))), "")
+
+
 def _letters(digits: Column) -> Column:
     return F.translate(digits, "0123456789abcdef", "bdfgklmnprstaeio")
 
@@ -124,18 +152,24 @@ def _candidate(key: str, turn: int) -> Column:
     phone = F.concat(F.translate(F.substring(numbers, 1, 1), "01", "58"), F.substring(numbers, 2, 30))
     cyrillic = real.rlike(r"\p{IsCyrillic}")
 
-    def person(script: str) -> Column:
-        given = F.when(real.startswith("f"), _pick(GIVEN_NAMES[script]["f"], F.substring(digest, 1, 1))).otherwise(
-            _pick(GIVEN_NAMES[script]["m"], F.substring(digest, 1, 1)))
-        family = F.initcap(F.concat(*[_pick(SYLLABLES[script], F.substring(digest, 2 + i, 1)) for i in range(min(4 + turn, 40))]))
-        return F.concat(F.substring(real, 1, 1), F.upper(F.when(real.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)))
+    def syllables(script: str, n: int) -> Column:
+        return F.concat(F.lit(""), *[_pick(SYLLABLES[script], F.substring(digest, 2 + i, 1)) for i in range(min(n, 40))])
+
+    def given(script: str) -> Column:
+        first = F.substring(digest, 1, 1)
+        stem = F.when(real.startswith("f"), _pick(GIVEN_NAMES[script]["f"], first)).otherwise(_pick(GIVEN_NAMES[script]["m"], first))
+        return F.concat(F.substring(real, 1, 1), F.upper(F.concat(stem, syllables(script, turn))))
+
+    def family(script: str) -> Column:
+        return F.upper(syllables(script, 4 + turn))
 
     return (
         F.when(kind == "email", email).when(kind == "ip", ip)
         .when(kind == "secret", F.substring(F.concat(digest, F.reverse(digest)), F.lit(1), n))
         .when(kind == "card", F.concat(card, _luhn_digit(card)))
         .when(kind == "iban", F.concat(F.substring(real, 1, 2), _like(F.expr("substring(identity, 3)"), letters, numbers)))
-        .when(kind == "person", F.when(cyrillic, person("cyrillic")).otherwise(person("latin")))
+        .when(kind == "given", F.when(cyrillic, given("cyrillic")).otherwise(given("latin")))
+        .when(kind == "family", F.when(cyrillic, family("cyrillic")).otherwise(family("latin")))
         .otherwise(F.substring(phone, F.lit(1), n))
     )
 
@@ -166,12 +200,8 @@ def _in_format(kind: Column, entity: Column, surrogate: Column) -> Column:
                 F.substring(surrogate, place(i) - F.when(kind == "phone", country).otherwise(0), F.lit(1))),
         ), "",
     )
-    title = F.regexp_extract(entity, rf"^(?:{_ALL_TITLES})\.? ", 0)
-    name = F.expr("substring(surrogate, 2)")
-    all_upper = F.expr("substring(identity, 2)") == F.substring(entity, F.length(title) + 1, F.length(entity))
-    person = F.concat(title, F.when(all_upper, name).otherwise(F.initcap(name)))
     secret = F.when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind == "person", person).when(kind == "secret", secret).when(kind.isin("email", "ip"), surrogate).otherwise(numbers)
+    return F.when(kind == "secret", secret).when(kind.isin("email", "ip"), surrogate).otherwise(numbers)
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,21 +210,33 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     ``key`` is the secret that surrogates derive from. All columns and rows
     stay, repeated and null ids included; null and empty texts are unchanged.
     Rows that share an id share their surrogates. An empty table gives no rows.
+    Persons never named with a title are not found, and initials stay.
     """
     text = F.col(text_col).cast("string")
     mentions = docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))).alias("entity"))
     kind = _kind(F.col("entity"))
     mentions = stored(mentions.withColumn("kind", kind).withColumn("identity", _identity(F.col("kind"), F.col("entity"))), "mentions")
-    surrogates = _distinct_surrogates(stored(mentions.select("kind", "identity").distinct(), "identities"), key)
-    written = mentions.join(surrogates, ["kind", "identity"]).select(
-        "_id", F.struct("entity", _in_format(F.col("kind"), F.col("entity"), F.col("surrogate"))).alias("pair")
-    )
-    found = written.groupBy("_id").agg(F.map_from_entries(F.collect_set("pair")).alias("_surrogates"))
+    others = mentions.filter("kind <> 'person'")
+    words = stored(_name_words(mentions.filter("kind = 'person'")), "names")
+    known = others.select("kind", "identity").unionByName(words.select("kind", "identity")).distinct()
+    surrogates = _distinct_surrogates(stored(known, "identities"), key)
+    new_name = F.when(F.col("kind") == "given", F.expr("substring(surrogate, 2)")).otherwise(F.col("surrogate"))
+    written = others.select("_id", "kind", "identity", "entity").unionByName(words.withColumnRenamed("word", "entity")).join(surrogates, ["kind", "identity"])
+    is_name = F.col("kind").isin("given", "family")
+    value = F.when(is_name, new_name).otherwise(_in_format(F.col("kind"), F.col("entity"), F.col("surrogate")))
+    pairs = lambda wanted: F.map_from_entries(F.collect_set(F.when(wanted, F.struct("entity", value.alias("value")))))
+    found = written.groupBy("_id").agg(pairs(~is_name).alias("_surrogates"), pairs(is_name).alias("_names"))
     parts, hits = F.split(text, ENTITY, -1), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    renamed = lambda part: F.when(F.size("_names") > 0, _renamed(part, F.col("_names"))).otherwise(part)
+    titled = lambda hit: hit.rlike(f"^(?:{KINDS['person']})$")
     joined = F.array_join(
         F.transform(
             F.arrays_zip(parts.alias("part"), hits.alias("hit")),
-            lambda x: F.concat(x["part"], F.when(x["hit"].isNull(), "").otherwise(F.coalesce(F.try_element_at("_surrogates", x["hit"]), F.lit(WITHHELD)))),
+            lambda x: F.concat(
+                renamed(x["part"]),
+                F.when(x["hit"].isNull(), "").otherwise(
+                    F.coalesce(F.try_element_at("_surrogates", x["hit"]), F.when(titled(x["hit"]), renamed(x["hit"])), F.lit(WITHHELD))),
+            ),
         ), "",
     )
     clean = F.when(F.col("_surrogates").isNull(), F.col(text_col)).otherwise(joined)

@@ -147,6 +147,24 @@ def test_surrogates_keep_kind_and_coreference(spark, no_docs):
     assert replace_personal_data(no_docs, "k").count() == 0
 
 
+def test_names_are_replaced_whole_and_stay_one_person(spark):
+    # Persons made up for the test.
+    texts = [
+        "Mr John Ronald Tarvin came. Tarvin's dog saw TARVIN, Mr Tarvin and Mr John.",
+        "Señor Juan García López y Señora Ana de la Vega. Later López met Vega.",
+        "Tarvin is a town.",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in replace_personal_data(df, "k").collect()}
+    name = "([A-Z][a-z]+)"
+    given, middle, family = re.match(f"Mr {name} {name} {name} came", out[0]).groups()
+    assert not {given, middle, family} & {"John", "Ronald", "Tarvin"}
+    assert out[0] == f"Mr {given} {middle} {family} came. {family}'s dog saw {family.upper()}, Mr {family} and Mr {given}."
+    found = re.fullmatch(f"Señor {name} {name} {name} y Señora {name} de la {name}. Later {name} met {name}.", out[1]).groups()
+    assert found[2] == found[5] and found[4] == found[6] and not set(found) & {"Juan", "García", "López", "Ana", "Vega"}
+    assert out[2] == texts[2]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(i, ("the cat and the dog sat " if i % 2 else "der hund und die katze ") * 4 + ("vile" if i % 5 == 0 else ""), "en" if i % 2 else "de", int(i % 5 == 0)) for i in range(400)]
