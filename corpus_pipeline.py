@@ -34,15 +34,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= LEAST_CHANCE)).drop("_found")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, unique for each row and ordered by ``doc_id``,
+    null ids last. It is stored, so that it stays the same when read again."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("_key", key), "row-keys")
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose ``_key`` is in ``dropped``, and without keys."""
+    rows = dropped.select(F.col("_key.row").alias("_row"))
+    return keyed.join(rows, F.col("_key.row") == F.col("_row"), "left_anti").drop("_key")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of those whose texts differ in white space at most."""
-    return docs.join(mark_copies(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of those whose texts differ in white space at most."""
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, mark_copies(keyed, id_col="_key").filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    dropped = near_copies(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest id of each group of near copies."""
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, near_copies(keyed, id_col="_key").filter("_key.row <> component_id.row"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_exact_copies, drop_near_copies
 from tablerecon.llm.bloom_dedup import mark_copies
 from tablerecon.llm.byte_bpe import decode_ids, encode_text, encode_texts, encoding
 from tablerecon.llm.hidden_markov import Sequences, StateTables, score_texts
@@ -82,6 +83,14 @@ def test_near_copies_of_odd_texts(odd_docs, no_docs):
     assert near_copies(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("stage", [drop_exact_copies, drop_near_copies])
+def test_copies_are_dropped_by_row_with_repeated_and_null_ids(spark, stage):
+    rows = [(3, "apple"), (5, "apple"), (5, "bridge"), (7, "candle"), (7, "candle"), (None, "apple"), (None, "dragon")]
+    kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, "apple"), (5, "bridge"), (7, "candle"), (None, "dragon")], key=str)
+
+
 def test_byte_bpe_round_trip(odd_docs, tokenizer_dir):
     ranks = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
     for r in decode_ids(encode_texts(odd_docs, ranks), ranks).join(odd_docs, "doc_id").collect():
