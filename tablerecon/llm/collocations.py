@@ -31,27 +31,31 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 UNKNOWN_GROUP = "und"
+#: Ends a piece of text; UTF-8 has no such byte.
+BREAK = b"\xff"
 #: Lower-cases A-Z, turns marks and line ends into breaks and tabs into blanks.
-FOLD = bytes.maketrans(
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n "
-)
+FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + 10 * BREAK + b" ")
+#: A long text is counted in parts of about so many bytes, cut at breaks.
+PART_BYTES = 1 << 20
 #: Different windows that a task counts before it sends them on.
 HELD_WINDOWS = 400_000
 #: Blocks of windows for each shuffle partition; one block is merged at a time.
 BLOCKS_PER_PARTITION = 8
-#: The followers of one word are spread over so many blocks.
-FOLLOWER_SPREAD = 16
 #: Rows of a group are ranked in so many parts before the final ranking.
 RANKED_PARTS = 64
 
 
 def windows_of(text: bytes, longest: int) -> Iterator[list[bytes]]:
-    """The windows of each piece of ``text``, their words joined by blanks; a
-    window at the end of its piece has empty words."""
-    for piece in text.translate(FOLD).split(b"\n"):
-        if words := piece.split():
-            padded = words + [b""] * (longest - 1)
-            yield list(map(b" ".join, zip(*(padded[i:] for i in range(longest)))))
+    """The windows of ``text``, their words joined by blanks; where a piece
+    ends, breaks stand for the missing words."""
+    text, start = text.translate(FOLD), 0
+    while start < len(text):
+        end = text.find(BREAK, start + PART_BYTES) + 1 or len(text)
+        pads = (longest - 1) * (b" " + BREAK)
+        words = (text[start:end].replace(BREAK, pads + b" ") + pads).split()
+        windows = map(b" ".join, zip(*(words[i:] for i in range(longest))))
+        yield [window for window in windows if window[0] != BREAK[0]]
+        start = end
 
 
 def shortened(counts: dict[bytes, int], longest: int, least: int) -> list[tuple[bytes, int]]:
@@ -79,13 +83,15 @@ def count_windows(docs: DataFrame, group: Column, text: Column, longest: int, le
     blocks = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks_of(counts: dict[str, Counter]) -> pa.RecordBatch:
-        rows = defaultdict(lambda: ([], []))
+        rows = {}
         for name, held in counts.items():
+            dealt = defaultdict(lambda: ([], []))
             for window, n in held.items():
-                first, second = window.split(b" ", 2)[:2]
-                windows, numbers = rows[(crc32(first) + crc32(second) % FOLLOWER_SPREAD) % blocks, name]
+                # The first byte of the second word spreads the followers of a frequent word.
+                windows, numbers = dealt[crc32(window[: window.index(b" ") + 2]) % blocks]
                 windows.append(window)
                 numbers.append(n)
+            rows |= {(block, name): held for block, held in dealt.items()}
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([block for block, _ in rows], pa.int32()),
@@ -119,7 +125,7 @@ def count_windows(docs: DataFrame, group: Column, text: Column, longest: int, le
             for _, _, windows, numbers in block:
                 for window, n in zip(windows.as_py().split(b"\n"), np.frombuffer(numbers.as_py(), "<u4").tolist()):
                     total[window] += n
-            words, n = zip(*shortened(total, longest, least))
+            words, n = zip(*((window.replace(b" " + BREAK, b""), n) for window, n in shortened(total, longest, least)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * len(n), pa.string()), pa.array(words, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
                 names=["grp", "words", "n"],
