@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from tablerecon.llm.byte_bpe import SPLIT_PATTERN
 from tablerecon.llm.common import read_table, stored
 
-#: A word with the blanks before it starts here.
-WORD_START = re.compile(r"(?<=\S)(?= )")
+#: A word with the blanks before it starts here; those at the end of a text
+#: belong to its last word.
+WORD_START = re.compile(r"(?<=\S)(?= +[^ ])")
 #: A task holds at most about so many different words, and texts of so many
 #: characters, before it counts or forgets them.
 HELD_WORDS, HELD_CHARS = 600_000, 1 << 26
@@ -127,6 +128,7 @@ class Aligned(NamedTuple):
     """Aligned words: for each its token counts (None if the tokens do not spell
     it), where its links start and end in ``pairs``, and its groups as text."""
 
+    words: list[str]
     n_a: list[int | None]
     n_b: list[int]
     starts: list[int]
@@ -179,11 +181,16 @@ class Aligner:
         return np.sort(np.fromiter(pairs, np.uint64, len(pairs)))
 
     def align(self, words: list[str], with_groups: bool) -> Aligned:
-        """Align ``words``, each of which starts with a blank."""
-        found = Aligned([], [], [], [], [], np.zeros(0, np.int64))
+        """Align ``words``, each of which starts with a blank, in any order."""
+        found = Aligned([], [], [], [], [], [], np.zeros(0, np.int64))
         pairs = [np.zeros(0, np.int64)]
-        for start in range(0, len(words), JOINED_WORDS):
-            self._align(words[start : start + JOINED_WORDS], found, pairs, with_groups)
+        joined = [word for word in words if not word.endswith(" ")]
+        for start in range(0, len(joined), JOINED_WORDS):
+            self._align(joined[start : start + JOINED_WORDS], found, pairs, with_groups)
+        for word in words:
+            # Blanks at the end of a text would join those before the next word.
+            if word.endswith(" "):
+                self._align([word], found, pairs, with_groups)
         return found._replace(pairs=np.concatenate(pairs))
 
     def _align(self, words: list[str], found: Aligned, pairs: list[np.ndarray], with_groups: bool) -> None:
@@ -198,7 +205,7 @@ class Aligner:
                 self._align(words[:half], found, pairs, with_groups)
                 self._align(words[half:], found, pairs, with_groups)
             else:
-                for column, value in zip(found, (None, 0, before, before, "")):
+                for column, value in zip(found, (words[0], None, 0, before, before, "")):
                     column.append(value)
             return
         a, b = np.asarray(a), np.asarray(b)
@@ -206,6 +213,7 @@ class Aligner:
         ends, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
         word_ends = np.cumsum([len(word.encode()) for word in words])
         upto_a, upto_b, links = (np.searchsorted(places, word_ends, "right") for places in (ends_a, ends_b, ends))
+        found.words.extend(words)
         found.n_a.extend(np.diff(upto_a, prepend=0).tolist())
         found.n_b.extend(np.diff(upto_b, prepend=0).tolist())
         found.ends.extend((links + before).tolist())
@@ -269,13 +277,12 @@ def link_counts(texts: DataFrame, a_path: str, b_path: str) -> np.ndarray:
         held: list[str] = []
 
         def add_links() -> None:
-            words = list(seen)
-            found = align.align(words, with_groups=False)
-            if bad := {word for word, n in zip(words, found.n_a) if n is None}:
+            found = align.align(list(seen), with_groups=False)
+            if bad := {word for word, n in zip(found.words, found.n_a) if n is None}:
                 for text in held:
                     if not bad.isdisjoint(own := words_of(text)):
                         seen.subtract(own)
-            times = np.repeat([seen[word] for word in words], np.subtract(found.ends, found.starts))
+            times = np.repeat([seen[word] for word in found.words], np.subtract(found.ends, found.starts))
             np.add.at(counts, found.pairs, times)
             seen.clear()
             held.clear()
@@ -346,7 +353,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
         def learn(words: list[str]) -> None:
             found = align.align(words, with_groups=True)
             usual, total = ([0, *np.cumsum(of[found.pairs]).tolist()] for of in (best, times))
-            for word, n_a, n_b, start, end, groups in zip(words, *found[:5]):
+            for word, n_a, n_b, start, end, groups in zip(*found[:6]):
                 known[word] = None if n_a is None else (
                     n_a, n_b, groups, end - start, usual[end] - usual[start], total[end] - total[start]
                 )
