@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 
+#: Conditions under which a name leads to nothing. Others, such as missing
+#: permission or damaged files, are faults of a table that exists.
+NOT_FOUND = {"TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND", "CATALOG_NOT_FOUND", "PATH_NOT_FOUND"}
+
+
+def _leads_nowhere(exc: AnalysisException) -> bool:
+    return (exc.getCondition() or "").split(".")[0] in NOT_FOUND
+
+
 class TableNotFoundError(ValueError):
     """A table name resolves to neither a catalog table nor a file location."""
 
@@ -33,17 +42,18 @@ class TableResolver:
         try:
             if not self.spark.catalog.tableExists(quoted):
                 return None
-        except AnalysisException:  # no such catalog or database
+        except AnalysisException as exc:
+            # A name with dots may be a file's, which the catalog cannot parse.
+            if not _leads_nowhere(exc) and name.count(".") < 2:
+                raise
             return None
         return self.spark.read.table(quoted)
 
     def _load(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.format(self.fmt).load(path)
-        except AnalysisException:
-            return None
-        except Exception as exc:  # unreadable file or folder
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:
+            if _leads_nowhere(exc):
                 return None
             raise
 
