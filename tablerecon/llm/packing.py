@@ -10,11 +10,13 @@ are never shuffled: only the leftovers are joined with their new places.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerecon.llm.common import read_table, stored
+from tablerecon.llm.common import byte_letters, read_table, stored
 
 WINDOW_TOKENS = 2048
 OPEN_WINDOWS = 64
@@ -38,6 +40,25 @@ PIECES = (
 )
 
 
+def _plain_word_encoding(path: str):
+    """The same merges for words that end in a blank, and which ids end a word.
+    The blank stands for the vocabulary's mark of a word's end."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    if (mark := model["end_of_word_suffix"]) is None:
+        raise ValueError(f"{path}: the vocabulary does not mark the ends of words")
+    letters = byte_letters()
+    ranks, final = {}, np.zeros(max(model["vocab"].values()) + 1, bool)
+    for token, i in model["vocab"].items():
+        stem = token.removesuffix(mark)
+        final[i] = stem != token
+        if letters.keys() >= set(stem):
+            ranks[bytes(map(letters.__getitem__, stem)) + (b" " if final[i] else b"")] = i
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}), final
+
+
 class WordEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
@@ -53,34 +74,37 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.plain, self.final = _plain_word_encoding(path)
         self.max_words, self.max_chars = max_words, max_chars
-        self.marks = {mark: self._ids([mark])[0] for mark in ".,"}
+        self.marks = {"": b""} | {mark: self._ids([mark])[0] for mark in ".,"}
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        """Plain lower-case words need no normalising or splitting, which
-        take most of the tokenizer's time, so they go to its model alone."""
-        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
+        """Plain lower-case words need no normalising or splitting, which take
+        most of the tokenizer's time, so they are encoded in one joined text."""
+        plain = [w.islower() and w.isalpha() and (w.isascii() or is_normalized("NFC", w)) for w in words]
+        joined = "".join([f"{w} " for w, p in zip(words, plain) if p])
+        ids = np.array(self.plain.encode_ordinary(joined), dtype="<u4")
+        packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.final[ids]) + 4).tolist()
+        parts = map(packed.__getitem__, map(slice, [0, *ends], ends))
+        if len(ends) == len(words):
+            return list(parts)
         others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        tokenize = self.tokenizer.model.tokenize
-        ids = [[t.id for t in tokenize(w)] if p else next(others).ids for w, p in zip(words, plain)]
-        return [struct.pack(f"<{len(x)}I", *x) for x in ids]
+        return [next(parts) if p else struct.pack(f"<{len(ids := next(others).ids)}I", *ids) for p in plain]
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self.known
-        stems = {}
-        for word in set(words).difference(known):
-            mark = word[-1] if word[-1] in self.marks and word[-2:-1].isalpha() else ""
-            stem = word[:-1] if mark else word
-            stems[word] = (stem.lower() if stem.isascii() else stem, mark)
-        if stems:
-            new = list({stem for stem, _ in stems.values()}.difference(known))
-            known.update(zip(new, self._ids(new)))
-            known.update([(word, known[stem] + self.marks.get(mark, b"")) for word, (stem, mark) in stems.items()])
+        new = list(set(words).difference(known))
+        if new:
+            marks = [w[-1] if w[-1] in ".," and w[-2:-1].isalpha() else "" for w in new]
+            stems = [_lowered(w[:-1] if mark else w) for w, mark in zip(new, marks)]
+            unseen = list(set(stems).difference(known))
+            known.update(zip(unseen, self._ids(unseen)))
+            known.update(zip(new, [known[stem] + self.marks[mark] for stem, mark in zip(stems, marks)]))
         packed = b"".join(map(known.__getitem__, words))
-        if stems:
-            for word in [w for w in (*stems, *new) if len(w) > self.max_chars]:
+        if new:
+            for word in [w for w in (*new, *unseen) if len(w) > self.max_chars]:
                 known.pop(word, None)
             if len(known) > self.max_words:
                 known.clear()
@@ -88,6 +112,12 @@ class WordEncoder:
         return packed
 
 
+def _lowered(word: str) -> str:
+    """``word`` in lower case, unless the tokenizer may see it otherwise: it
+    composes letters first and knows one small sigma only."""
+    return word.lower() if word.isascii() or ("Σ" not in word and is_normalized("NFC", word)) else word
+
+
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs."""

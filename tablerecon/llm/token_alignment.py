@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.llm.byte_bpe import SPLIT_PATTERN
-from tablerecon.llm.common import read_table, stored
+from tablerecon.llm.common import byte_letters, read_table, stored
 
 #: A word with the blanks before it starts here; those at the end of a text
 #: belong to its last word.
@@ -146,7 +146,7 @@ class Aligner:
 
         with open(a_path, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        letters = _byte_letters()
+        letters = byte_letters()
         merged = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
         tokens = sorted(letters, key=model["vocab"].__getitem__) + merged
         if [model["vocab"][token] for token in tokens] != list(range(len(tokens))):
@@ -236,14 +236,6 @@ class Aligner:
         return texts.tolist()
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies: visible
-    Latin-1 characters stand for themselves, others follow from 256 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-
-
 def words_of(text: str) -> list[str]:
     """The parts of a blank and ``text`` that can be aligned on their own."""
     return WORD_START.split(" " + text) if text else []
