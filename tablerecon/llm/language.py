@@ -9,7 +9,6 @@ of labelled texts and applied in batches on the executors.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,11 @@ FILTERS = 8
 TRAIN_TEXTS = 1200
 TRAIN_WINDOWS = 3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter; signs like ½, ² and Ⅳ are none."""
+    return any(map(str.isalpha, text))
 
 
 def byte_windows(text: str, size: int = WINDOW_BYTES) -> np.ndarray:
@@ -135,7 +138,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
         for batch in batches:
             langs, found = [], []
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if LETTER.search(text.as_py()):
+                if has_letter(text.as_py()):
                     windows = byte_windows(text.as_py())
                     for at in np.unique(np.linspace(0, len(windows) - 1, TRAIN_WINDOWS).astype(int)):
                         langs.append(lang)
@@ -173,7 +176,7 @@ def language_of(spark: SparkSession, model: ByteNetwork | None):
                 langs[row], scores[row] = net.languages[int(p.argmax())], min(1.0, float(p.max()))
 
         for row, text in enumerate(texts):
-            if net and text and LETTER.search(text):
+            if net and text and has_letter(text):
                 held.append(byte_windows(text))
                 owners.append(row)
                 size += len(held[-1])
