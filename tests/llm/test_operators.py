@@ -14,9 +14,9 @@ from corpus_pipeline import drop_exact_copies, drop_near_copies
 from tablerecon.llm.bloom_dedup import mark_copies
 from tablerecon.llm.byte_bpe import decode_ids, encode_text, encode_texts, encoding
 from tablerecon.llm.hidden_markov import Sequences, StateTables, score_texts
-from tablerecon.llm.language import fit_language_model, predict_language
+from tablerecon.llm.language import fit_language_model, has_letter, predict_language
 from tablerecon.llm.multi_index import nearest_neighbours
-from tablerecon.llm.packing import pack_tokens
+from tablerecon.llm.packing import WordEncoder, pack_tokens
 from tablerecon.llm.sharding import shard_by_size
 from tablerecon.llm.simhash import covering_masks, near_copies, spanning_links
 from tablerecon.llm.surrogates import replace_personal_data
@@ -205,3 +205,19 @@ def test_toxicity_learns_a_pair_of_words_common_in_both_classes():
     labels = np.arange(4000) % 2
     found = train_machine(texts[:3000], labels[:3000], np.ones(3000)).score(texts[3000:])
     assert ((found > 0.5) == labels[3000:]).mean() > 0.95
+
+
+def test_signs_are_no_letters():
+    assert not any(map(has_letter, ["", "½", "² ① Ⅳ", "12_ !?"]))
+    assert all(map(has_letter, ["a", "12 é", "漢", "ª"]))
+
+
+def test_joined_words_have_the_tokenizers_ids(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    words = [token.removesuffix("</w>") for token in tokenizer.get_vocab() if token.endswith("</w>")]
+    texts = [" ".join(words), "ΣΑΣ σας ς İx ǅ ªº ŉ ﬁ e\u0301 ab's don't 12a _x_ ß straße ÄÖ żółć. 漢字, ʰa"]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
