@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.functions.values import hashable
@@ -28,6 +28,14 @@ def _row_hash(df: DataFrame, salt: int):
     return F.pmod(h, F.lit(PRIME)).cast("decimal(20,0)")
 
 
+def hash_total(side: int, name: str) -> Column:
+    """The sum of the row hashes ``name`` of one side, 0 without rows. A sum
+    too large for its type raises, as it must not pass for an empty side."""
+    own = F.col(SIDE) == side
+    overflow = F.raise_error(F.lit("the sum of row hashes overflows")).cast("decimal(38,0)")
+    return F.when(F.count_if(own) == 0, F.lit(0)).otherwise(F.coalesce(F.sum(F.when(own, F.col(name))), overflow))
+
+
 def fingerprints(expected: DataFrame, actual: DataFrame, salts: tuple[int, int] | None = None) -> DataFrame:
     """One row: ``expected_rows, actual_rows, expected_f1, actual_f1,
     expected_f2, actual_f2`` (decimal sums reduced mod p)."""
@@ -35,19 +43,13 @@ def fingerprints(expected: DataFrame, actual: DataFrame, salts: tuple[int, int]
     cols = lambda df: [_row_hash(df, s1).alias("h1"), _row_hash(df, s2).alias("h2")]
     u = tag_sides(expected.select(*cols(expected)), actual.select(*cols(actual)), ["h1", "h2"])
     s = F.col(SIDE)
-    overflow = F.raise_error(F.lit("the sum of row hashes overflows")).cast("decimal(38,0)")
-
-    def total(side: int, name: str):
-        found = F.sum(F.when(s == side, F.col(name)))
-        return F.when(F.count_if(s == side) == 0, F.lit(0)).otherwise(F.coalesce(found, overflow))
-
     agg = u.agg(
         F.count_if(s == 0).cast("bigint").alias("expected_rows"),
         F.count_if(s == 1).cast("bigint").alias("actual_rows"),
-        total(0, "h1").alias("e1"),
-        total(1, "h1").alias("a1"),
-        total(0, "h2").alias("e2"),
-        total(1, "h2").alias("a2"),
+        hash_total(0, "h1").alias("e1"),
+        hash_total(1, "h1").alias("a1"),
+        hash_total(0, "h2").alias("e2"),
+        hash_total(1, "h2").alias("a2"),
     )
     p = F.lit(PRIME).cast("decimal(20,0)")
     return agg.select(

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from tablerecon.operators.counts import SIDE, tag_sides
 from tablerecon.operators.exact import bag_counts
-from tablerecon.operators.fingerprint import PRIME, _row_hash
+from tablerecon.operators.fingerprint import PRIME, _row_hash, hash_total
 from tablerecon.plans.resume import path_exists
 
 CHUNK_PARTITIONS = 256
@@ -67,8 +67,8 @@ def partition_fingerprints(expected: DataFrame, actual: DataFrame, by: str, salt
     g = u.groupBy("__tr_p").agg(
         F.count_if(s == 0).alias("ne"),
         F.count_if(s == 1).alias("na"),
-        F.pmod(F.coalesce(F.sum(F.when(s == 0, F.col("h"))), F.lit(0)), p).alias("he"),
-        F.pmod(F.coalesce(F.sum(F.when(s == 1, F.col("h"))), F.lit(0)), p).alias("ha"),
+        F.pmod(hash_total(0, "h"), p).alias("he"),
+        F.pmod(hash_total(1, "h"), p).alias("ha"),
     )
     return g.select(
         F.col("__tr_p").alias(by),
