@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.jobs import common
 from tablerecon.jobs.exact import CHANGED_KEYS_SQL, POSTING_COLUMNS
+from tablerecon.jobs.tolerance import TOLERANCE_COMPARE_SQL
 from tablerecon.operators import records
 from tablerecon.operators.mapping import propose_mapping
 from tablerecon.plans import key_search
+from tablerecon.plans.publish import publish_matching
 from tablerecon.plans.repair import build_repair
 from tablerecon.workspace import fresh_path
 
@@ -20,6 +22,18 @@ SELECT k.posting_id, CASE WHEN actual_copies = 0 THEN 'insert' WHEN expected_cop
        expected_copies AS copies, {_OTHER_COLUMNS}
 FROM k LEFT JOIN e ON k.posting_id = e.posting_id
 """
+PUBLISH_RECONCILED_JOURNALS_SQL = f"""
+WITH c AS ({TOLERANCE_COMPARE_SQL}), j AS (
+  SELECT journal_ref_expected AS journal_ref, 1 AS e, CASE WHEN journal_ref_actual = journal_ref_expected THEN 1 ELSE 0 END AS a, status
+  FROM c WHERE status <> 'only_actual'
+  UNION ALL
+  SELECT journal_ref_actual, 0, 1, status FROM c
+  WHERE status = 'only_actual' OR (status <> 'only_expected' AND journal_ref_actual <> journal_ref_expected)
+)
+SELECT journal_ref, CAST(sum(e) AS BIGINT) AS expected_lines, CAST(sum(a) AS BIGINT) AS actual_lines,
+       CAST(count(*) FILTER (WHERE status <> 'match') AS BIGINT) AS failing_lines, count(*) FILTER (WHERE status <> 'match') = 0 AS published
+FROM j GROUP BY journal_ref
+"""
 _AGREEMENTS = [
     ("account_code", "account_code"), ("holder_name", "holder_nm"), ("branch_code", "branch_code"), ("product", "product"),
     ("opened_on", "opened_on"), ("credit_limit", "credit_limit"), ("risk_score", "risk_score"), ("status", "status"),
@@ -54,3 +68,12 @@ def repair_change_set(spark: SparkSession, data_dir: str, path: str | None = Non
     """The stored changes that turn the rebuilt ledger into the legacy one,
     proved on a copy; in a new folder of this run unless ``path`` names one."""
     return build_repair(*common.postings(spark, data_dir), [common.POSTING_KEY], path or fresh_path(spark, "repair_change_set"))
+
+
+def publish_reconciled_journals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the journals whose lines all match and hold back the others; in
+    a new folder of this run unless ``path`` names one."""
+    report = publish_matching(
+        *common.postings(spark, data_dir), [common.POSTING_KEY], "journal_ref", common.TOLERANCE, path or fresh_path(spark, "publish_journals")
+    )
+    return report.select("journal_ref", *[report[f"{side}_rows"].alias(f"{side}_lines") for side in ("expected", "actual", "failing")], "published")

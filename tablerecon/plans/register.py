@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.plans.resume import path_exists
+from tablerecon.workspace import complete_attempt, new_attempt
 
 NEW, OPEN, REOPENED, RESOLVED = "new", "open", "reopened", "resolved"
 
@@ -22,11 +22,6 @@ def _table(path: str, run: int) -> str:
     return os.path.join(path, f"run={run:06d}")
 
 
-def _complete(spark: SparkSession, path: str, run: int) -> bool:
-    # A Spark write publishes _SUCCESS only after every file is committed.
-    return path_exists(spark, os.path.join(_table(path, run), "_SUCCESS"))
-
-
 def record_breaks(breaks: DataFrame, path: str, run: int) -> DataFrame:
     """Enter the keys that broke in ``run`` (all columns of ``breaks``) and
     return the register after it.
@@ -37,16 +32,17 @@ def record_breaks(breaks: DataFrame, path: str, run: int) -> DataFrame:
     in this run. Entering a run again changes nothing, whatever ``breaks`` is.
     """
     spark = breaks.sparkSession
-    if run < 1 or (run > 1 and not _complete(spark, path, run - 1)):
+    before = complete_attempt(spark, _table(path, run - 1))
+    if run < 1 or (run > 1 and before is None):
         raise ValueError(f"run {run} cannot be entered before run {run - 1}")
-    if not _complete(spark, path, run):
+    if complete_attempt(spark, _table(path, run)) is None:
         keys = breaks.columns
         if clash := {"first_run", "last_run", "runs", "state"} & set(keys):
             raise ValueError(f"key columns {sorted(clash)} clash with those of the register")
         names = [F.col(f"`{k}`") for k in keys]
         entered = breaks.select(*names, F.lit(run).alias("first_run"), F.lit(run).alias("last_run"), F.lit(1).alias("runs"), F.lit(None).cast("string").alias("state"))
         if run > 1:
-            entered = entered.unionByName(spark.read.parquet(_table(path, run - 1)))
+            entered = entered.unionByName(spark.read.parquet(before))
         # Of each key, at most its entry before this run and its breaks in it.
         known = F.col("last_run") < run
         now = F.max("last_run") == run
@@ -57,5 +53,5 @@ def record_breaks(breaks: DataFrame, path: str, run: int) -> DataFrame:
             F.when(~now, RESOLVED).when(F.min("first_run") == run, NEW)
             .when(F.max(F.when(known, F.col("last_run"))) == run - 1, OPEN).otherwise(REOPENED).alias("state"),
         )
-        merged.write.mode("overwrite").parquet(_table(path, run))
-    return spark.read.parquet(_table(path, run))
+        merged.write.parquet(new_attempt(_table(path, run)))
+    return spark.read.parquet(complete_attempt(spark, _table(path, run)))

@@ -44,3 +44,21 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the work root for one run."""
     return work_path(spark, purpose, uuid.uuid4().hex)
+
+
+def complete_attempt(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The first folder below ``folder`` that holds ``marker``, which Spark
+    writes once all files are committed; None if no attempt was completed.
+    Attempts write to folders of their own, so none has to be removed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(status.getPath().getName() for status in fs.listStatus(path))
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return next((os.path.join(folder, name) for name in names if fs.exists(made(os.path.join(folder, name, marker)))), None)
+
+
+def new_attempt(folder: str) -> str:
+    """A new, unused folder below ``folder``."""
+    return os.path.join(folder, uuid.uuid4().hex)

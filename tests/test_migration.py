@@ -14,6 +14,7 @@ from tablerecon.operators.mapping import propose_mapping
 from tablerecon.operators.records import apply_changes, break_causes, change_set
 from tablerecon.plans import validate
 from tablerecon.plans.key_search import candidate_keys
+from tablerecon.plans.publish import publish_matching, published_tables
 from tablerecon.plans.register import record_breaks
 from tablerecon.plans.repair import RepairFailed, build_repair
 from tablerecon.plans.signoff import NotSignedOff, require_signed_off, sign_off
@@ -181,3 +182,19 @@ def test_no_old_exports_after_an_error(spark, scratch, monkeypatch):
 
 def read_csv_rows(spark, folder):
     return spark.read.option("header", True).csv(folder).count()
+
+
+def test_only_whole_groups_are_published(spark, scratch):
+    schema = "id int, journal string, amount double"
+    expected = spark.createDataFrame([(1, "a", 1.0), (2, "a", 2.0), (3, "b", 3.0), (4, "b", 4.0), (5, "c", 5.0), (6, "gone", 6.0), (7, None, 7.0)], schema)
+    actual = spark.createDataFrame([(1, "a", 1.001), (2, "a", 2.0), (3, "b", 3.0), (4, "b", 4.5), (5, "d", 5.0), (7, None, 7.0)], schema)
+    path = f"{scratch}/out"
+    with pytest.raises(ValueError):
+        published_tables(spark, path)
+    want = {"a": (2, 2, 0, True), "b": (2, 2, 1, False), "c": (1, 0, 1, False), "d": (0, 1, 1, False), "gone": (1, 0, 1, False), None: (1, 1, 0, True)}
+    for again in (actual, expected):
+        report = publish_matching(expected, again, ["id"], "journal", 0.01, path)
+        assert {r["journal"]: tuple(r)[1:] for r in report.collect()} == want
+    published, held = published_tables(spark, path)
+    assert sorted(r["id"] for r in published.collect()) == [1, 2, 7]
+    assert exact_diff(actual, published.unionByName(held)).isEmpty()
