@@ -42,18 +42,18 @@ def streaming_exact_diff(spark: SparkSession, data_dir: str, state_dir: str | No
     """Exact bag difference totals per side after every landed row."""
     state = _state(spark, "streaming_exact_diff", state_dir)
     stream = rebuilt_stream(spark, data_dir, source, max_files)
-    landing.land_row_counts(stream, state)
     expected = common.table(spark, data_dir, common.POSTINGS_EXPECTED)
-    return landing.landed_exact_diff(spark, expected, stream.schema, state)
+    landing.land_exact_diff(stream, expected, state)
+    return landing.landed_exact_diff(spark, expected, state)
 
 
 def streaming_key_status(spark: SparkSession, data_dir: str, state_dir: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keyed comparison status counts over every landed row."""
     state = _state(spark, "streaming_key_status", state_dir)
     stream = rebuilt_stream(spark, data_dir, source, max_files)
-    landing.land_rows(stream, state)
     expected = common.table(spark, data_dir, common.POSTINGS_EXPECTED)
-    return landing.landed_key_status(spark, expected, stream.schema, state, [common.POSTING_KEY], common.TOLERANCE)
+    landing.land_key_status(stream, expected, state, [common.POSTING_KEY], common.TOLERANCE)
+    return landing.landed_key_status(spark, expected, state)
 
 
 def streaming_partition_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
