@@ -174,6 +174,47 @@ def test_names_are_replaced_whole_and_stay_one_person(spark):
     assert out[2] == texts[2]
 
 
+def _replaced(spark, *texts):
+    df = spark.createDataFrame([(None, t, "x", "y") for t in texts], "doc_id long, text string, _at string, row string")
+    new = {r["_old"]: r["text"] for r in replace_personal_data(df.withColumn("_old", F.col("text")), "k").collect()}
+    return [new[t] for t in texts]
+
+
+def test_persons_are_found_by_titles_introductions_and_given_names(spark):
+    # Persons made up for the test.
+    texts = ["Dr John Smith", "Prof. Dr. Jane Doe", "We met Jane Doe there.", "my name is Tarvin", "Mr Παύλος Δήμας", "Г-жа Анна Петрова"]
+    out = _replaced(spark, *texts)
+    for text, new in zip(texts, out):
+        assert not {"John", "Smith", "Jane", "Doe", "Tarvin", "Παύλος", "Δήμας", "Петрова"} & set(re.findall(r"\w+", new)), new
+    assert re.fullmatch(r"Dr [A-Z][a-z]+ [A-Z][a-z]+", out[0]) and re.fullmatch(r"We met [A-Z][a-z]+ [A-Z][a-z]+ there\.", out[2])
+    assert out[1].removeprefix("Prof. Dr. ") == out[2][7:-7]
+    assert re.fullmatch(r"Mr [\u0370-\u03ff]+ [\u0370-\u03ff]+", out[4]) and re.fullmatch(r"Г-жа [\u0400-\u04ff]+ [\u0400-\u04ff]+", out[5])
+
+
+def test_ordinary_words_stay_outside_names(spark):
+    # Persons made up for the test.
+    bread, month = _replaced(spark, "Mr Brown likes Brown bread", "Miss Rosa May left in May")
+    assert re.fullmatch(r"Mr (?!Brown)[A-Z][a-z]+ likes Brown bread", bread)
+    assert re.fullmatch(r"Miss (?!Rosa)[A-Z][a-z]+ (?!May)[A-Z][a-z]+ left in May", month)
+
+
+def test_surrogates_are_distinct_as_written_and_keep_their_format(spark):
+    # Addresses and numbers made up for the test.
+    phones = [f"+1 212-555-{i:04d}" for i in range(3000)]
+    out = _replaced(spark, *phones, "+12125550007", "Jane.Roe@Corp.test", "jane.roe@corp.test", "DE89 3704 0044 0532 0130 00")
+    assert len(set(out[:3000])) == 3000 and not set(out[:3000]) & set(phones)
+    assert all(re.fullmatch(r"\+1 \d{3}-\d{3}-\d{4}", p) for p in out[:3000])
+    assert out[3000] == re.sub("[ -]", "", out[7])
+    assert re.match(r"[A-Z][a-z]{3}\.[A-Z][a-z]{2}@[A-Z]", out[3001]) and out[3001].lower() == out[3002]
+    iban = out[3003].replace(" ", "")
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", out[3003]) and int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
+def test_surrogates_need_a_key(no_docs):
+    with pytest.raises(ValueError, match="key"):
+        replace_personal_data(no_docs, "")
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(i, ("the cat and the dog sat " if i % 2 else "der hund und die katze ") * 4 + ("vile" if i % 5 == 0 else ""), "en" if i % 2 else "de", int(i % 5 == 0)) for i in range(400)]
