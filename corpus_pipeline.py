@@ -9,7 +9,6 @@ next one starts, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 import os
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tablerecon.llm.common import read_table, stored
 from tablerecon.llm.language import UNKNOWN, fit_language_model, language_of
 from tablerecon.llm.packing import pack_tokens
 from tablerecon.llm.simhash import near_copies
-from tablerecon.llm.surrogates import replace_personal_data
+from tablerecon.llm.surrogates import replace_personal_data, secret_key
 
 #: A text is rejected if no language is at least this likely.
 LEAST_CHANCE = 0.35
@@ -61,10 +60,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and recount the characters.
-    Without ``SURROGATE_KEY`` the key is a new secret that nobody keeps, so
-    surrogates cannot be computed again, nor matched with another run's."""
-    clean = replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
+    """Put surrogates in place of personal data and recount the characters."""
+    clean = replace_personal_data(docs, key=secret_key())
     if "n_chars" not in docs.columns:
         return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
