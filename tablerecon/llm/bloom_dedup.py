@@ -4,7 +4,8 @@ The first pass counts, for every row, a few slots given by its hash, and
 keeps one bit for each slot that was hit more than once: a Bloom filter of
 repeated hashes. In the second pass a row with an unset bit cannot have a copy
 and is final where it stands; the others, true copies and a few false alarms,
-are grouped by a digest of their text.
+are grouped by a digest of their text. Texts are read once; both passes work on
+their stored digests.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tablerecon.llm.common import ASCII_SPACE, read_table
+from tablerecon.llm.common import ASCII_SPACE, read_table, stored
 
 HASHES = 2
 BITS_PER_ROW = 32
 #: 2 ** 29 bits are 64 MB; with more rows the filter lets more rows shuffle.
 MAX_BITS = 1 << 29
+#: Groups with at least this share of all rows are few enough to broadcast.
+LARGE_SHARE = 1 / 1024
 
 
 def without_space(text: Column) -> Column:
@@ -58,13 +61,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
-    rows = docs.select(
+    body = without_space(F.col(text_col))
+    rows = stored(docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.length(F.col(text_col).cast("string")), F.lit(0)).alias("chars"),
-        without_space(F.col(text_col)).alias("body"),
-    )
-    bits = min(MAX_BITS, 1 << max(15, (BITS_PER_ROW * docs.count()).bit_length()))
-    table = spark.sparkContext.broadcast(repeated_filter(rows.select(F.xxhash64("body").alias("h")), bits))
+        F.sha2(body, 256).alias("text_sha256"),
+    ).withColumn("h", F.xxhash64("text_sha256")), "digests")
+    total = rows.count()
+    bits = min(MAX_BITS, 1 << max(15, (BITS_PER_ROW * total).bit_length()))
+    table = spark.sparkContext.broadcast(repeated_filter(rows.select("h"), bits))
 
     @F.pandas_udf(BooleanType())
     def may_repeat(first: pd.Series, second: pd.Series) -> pd.Series:
@@ -74,10 +79,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             found &= (held[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
         return pd.Series(found)
 
-    digest = F.sha2("body", 256).alias("text_sha256")
-    checked = rows.select("id", "chars", digest, F.xxhash64("body").alias("h")).withColumn(
-        "repeats", may_repeat(*_slots(F.col("h"), bits))
-    )
+    checked = rows.withColumn("repeats", may_repeat(*_slots(F.col("h"), bits)))
     alone = checked.filter("not repeats").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
     )
@@ -86,8 +88,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("chars")).alias("fewer"), F.col("id"))).alias("first"),
     )
-    grouped = doubtful.join(groups, "text_sha256").select("id", F.col("first.id").alias("keep_id"), "group_size", "text_sha256")
-    return alone.unionByName(grouped).select(
+    # The rows of a large group stay where they are; no task receives them all.
+    large = F.col("group_size") >= total * LARGE_SHARE
+    few = F.broadcast(groups.filter(large))
+    joined = [doubtful.join(few, "text_sha256"), doubtful.join(few, "text_sha256", "left_anti").join(groups.filter(~large), "text_sha256")]
+    grouped = [j.select("id", F.col("first.id").alias("keep_id"), "group_size", "text_sha256") for j in joined]
+    return alone.unionByName(grouped[0]).unionByName(grouped[1]).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

@@ -143,6 +143,29 @@ def test_neighbours_with_equal_and_unusable_vectors(spark):
     assert nearest_neighbours(df.filter("false"), df, k=5).count() == 0
 
 
+def test_overfull_ranges_and_identical_rows_are_cut(spark, monkeypatch):
+    from tablerecon.llm import sharding
+
+    monkeypatch.setattr(sharding, "SAMPLES_PER_RANGE", 1)
+    df = spark.range(6000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("_key"), F.lit("x").alias("_row"))
+    slim = df.select(F.lit(10).cast("long").alias("_size"), F.col("_key").isNotNull().alias("_known"), F.coalesce("_key", F.lit(0)).alias("_key"),
+                     F.xxhash64("_key").alias("_tie"), F.monotonically_increasing_id().alias("_row"))
+    bounds, measured = sharding._measured_ranges(slim, 60000, 40)
+    assert bounds == sorted(bounds) and sum(n for _, n in measured.values()) == 6000
+    assert max(size for size, _ in measured.values()) <= 2 * 60000 / 40 + 10
+    shards = shard_by_size(df, "_key", F.lit(10), shards=8).groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("slots")).collect()
+    assert len(shards) == 8 and all(abs(r["n"] - 750) <= 1 and r["n"] == r["slots"] for r in shards)
+
+
+def test_large_groups_of_copies_keep_the_longest(spark):
+    rows = [(i, "same text" + " " * (i == 7)) for i in range(3000)] + [(3000 + i, f"text {i // 2}") for i in range(2000)]
+    found = mark_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 5000 and len({r["doc_id"] for r in found}) == 5000
+    for r in found:
+        want = (7, 3000) if r["doc_id"] < 3000 else (r["doc_id"] - r["doc_id"] % 2, 2)
+        assert (r["keep_id"], r["group_size"]) == want
+
+
 def test_surrogates_keep_kind_and_coreference(spark, no_docs):
     # Personal data made up for the test.
     texts = ["Mrs. Jane Roe, jane.roe@corp.test, +1 (212) 555-0100.", "Call +1 212-555-0100 or jane.roe@corp.test", None, "no data"]
