@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tablerecon.llm.common import ASCII_SPACE, read_table, stored
+from tablerecon.llm.common import ASCII_SPACE, join_groups, read_table, stored
 
 HASHES = 2
 BITS_PER_ROW = 32
 #: 2 ** 29 bits are 64 MB; with more rows the filter lets more rows shuffle.
 MAX_BITS = 1 << 29
-#: Groups with at least this share of all rows are few enough to broadcast.
-LARGE_SHARE = 1 / 1024
 
 
 def without_space(text: Column) -> Column:
@@ -88,12 +86,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("chars")).alias("fewer"), F.col("id"))).alias("first"),
     )
-    # The rows of a large group stay where they are; no task receives them all.
-    large = F.col("group_size") >= total * LARGE_SHARE
-    few = F.broadcast(groups.filter(large))
-    joined = [doubtful.join(few, "text_sha256"), doubtful.join(few, "text_sha256", "left_anti").join(groups.filter(~large), "text_sha256")]
-    grouped = [j.select("id", F.col("first.id").alias("keep_id"), "group_size", "text_sha256") for j in joined]
-    return alone.unionByName(grouped[0]).unionByName(grouped[1]).select(
+    grouped = join_groups(doubtful, groups, "text_sha256", "group_size", total).select(
+        "id", F.col("first.id").alias("keep_id"), "group_size", "text_sha256"
+    )
+    return alone.unionByName(grouped).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

@@ -9,6 +9,8 @@ from tablerecon.workspace import fresh_path
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, return.
 ASCII_SPACE = r"[\x20\x09-\x0D]"
+#: Groups with at least this share of all rows are few enough to broadcast.
+LARGE_SHARE = 1 / 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +26,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, members: str, total: int) -> DataFrame:
+    """Join each of the ``total`` rows with its group by ``key``; the column
+    ``members`` of ``groups`` counts a group's rows. Rows of large groups, of
+    which there are at most 1,024, stay where they are, so that no task
+    receives a whole one. Keys are never null."""
+    large = F.col(members) >= total * LARGE_SHARE
+    few = F.broadcast(groups.filter(large))
+    return rows.join(few, key).unionByName(rows.join(few, key, "left_anti").join(groups.filter(~large), key))
+
+
 def split_remainder(doc_id: Column, parts: int) -> Column:
     """crc32 of the id written as text, modulo ``parts``: a fixed split of
     documents that does not depend on their order or number."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.llm.common import read_table, stored
+from tablerecon.llm.common import join_groups, read_table, stored
 from tablerecon.llm.components import component_labels
 
 SHINGLE_WORDS = 4
@@ -117,11 +117,12 @@ def near_copies(
 
     links = buckets.select(F.inline(links_of("prints")))
     labels = component_labels(links)
-    first = prints.groupBy("print").agg(F.min(id_col).alias("first")).join(
+    first = stored(prints.groupBy("print").agg(F.min(id_col).alias("first"), F.count(F.lit(1)).alias("copies")).join(
         labels.withColumnRenamed("node", "print"), "print", "left"
-    ).withColumn("root", F.coalesce("root", "print"))
-    smallest = first.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(first.select("print", "root").join(smallest, "root").drop("root"), "print").select(
+    ).withColumn("root", F.coalesce("root", "print")), "groups")
+    smallest = first.groupBy("root").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("prints"))
+    named = join_groups(first.select("print", "copies", "root"), smallest, "root", "prints", first.count())
+    return join_groups(prints, named.select("print", "copies", "component_id"), "print", "copies", prints.count()).select(
         id_col, "print", "component_id"
     )
 
