@@ -5,6 +5,9 @@ make a fine grid of cells. A query visits cells in order of the summed
 distance of its halves to the cell's centroids, taken from a heap, until the
 cells hold its share of all vectors; these are compared exactly. The share is
 set by measuring recall against an exact search for a few sample queries.
+
+Vectors lie in blocks of neighbouring cells and are never copied: queries are
+sent to the blocks they visit and stream past them.
 """
 
 from __future__ import annotations
@@ -18,15 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerecon.llm.common import read_table, stored
+from tablerecon.llm.common import join_groups, read_table, stored
 
 NEIGHBOURS = 20
 #: Vectors for fitting the centroids, and queries for measuring recall.
 TRAIN_VECTORS = 20_000
 RECALL_QUERIES = 128
 TARGET_RECALL = 0.96
-#: Vectors a cell holds on average, and rows of a block compared in one task.
+#: Vectors a cell holds on average, until each half has its most centroids.
+#: That number bounds the grid, which the driver holds and broadcasts.
 CELL_VECTORS = 12
+MAX_CENTROIDS = 1024
+#: Vectors of a block, the most a task holds at once (up to twice as many).
 BLOCK_ROWS = 4096
 
 
@@ -34,7 +40,7 @@ def usable(vectors: DataFrame, vector_col: str) -> DataFrame:
     """Vectors with finite components that are not all zero."""
     v = F.col(vector_col)
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(v.isNotNull() & (F.size(v) > 1) & finite & F.exists(v, lambda x: x != 0))
+    return vectors.filter(v.isNotNull() & (F.size(v) > 0) & finite & F.exists(v, lambda x: x != 0))
 
 
 def fit_centroids(points: np.ndarray, k: int, rounds: int = 8, seed: int = 5) -> np.ndarray:
@@ -80,20 +86,38 @@ class Grid:
             if i + 1 < len(a) and reached[i + 1] == j:
                 heapq.heappush(heap, (x[i + 1] + y[j], i + 1, j))
 
-    def visited(self, left: np.ndarray, right: np.ndarray, wanted: float) -> dict[int, list[int]]:
-        """The visited cells that hold ``wanted`` vectors, by left centroid."""
-        found: dict[int, list[int]] = {}
-        held = 0
+    def set_counts(self, left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> None:
+        """Note the vectors of each cell and deal the cells, in order, into
+        blocks; a cell that reaches over a block's end spans several."""
+        self.counts[left, right] = counts
+        ends = self.counts.ravel().cumsum()
+        self.first_block = (ends - self.counts.ravel()) // BLOCK_ROWS
+        self.last_block = np.maximum(ends - 1, 0) // BLOCK_ROWS
+
+    def visited(self, left: np.ndarray, right: np.ndarray, wanted: float) -> np.ndarray:
+        """Numbers of the cells visited until they hold ``wanted`` vectors."""
+        found, held = [], 0
         for i, j in self.visit(left, right):
             if self.counts[i, j]:
-                found.setdefault(i, []).append(j)
+                found.append(i * self.counts.shape[1] + j)
                 held += self.counts[i, j]
                 if held >= wanted:
                     break
-        return found
+        return np.array(found, dtype=np.int64)
+
+    def by_block(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The blocks that hold vectors of ``cells``, each with its cells."""
+        spans = self.last_block[cells] - self.first_block[cells] + 1
+        owner = np.repeat(np.arange(len(cells)), spans)
+        blocks = self.first_block[cells][owner] + np.arange(len(owner)) - np.repeat(spans.cumsum() - spans, spans)
+        order = np.argsort(blocks, kind="stable")
+        numbers, starts = np.unique(blocks[order], return_index=True)
+        return zip(numbers.tolist(), np.split(cells[owner[order]], starts[1:]))
 
 
 def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
+    if isinstance(column, pa.Array):
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     return np.stack([np.asarray(v, dtype=np.float64) for v in column]) if len(column) else np.zeros((0, 0))
 
 
@@ -129,7 +153,7 @@ def _share_for_recall(rows: DataFrame, grid: Grid, queries: np.ndarray, k: int,
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                vectors, ids = _matrix(batch.column(1).to_pylist()), batch.column(0).to_numpy()
+                vectors, ids = _matrix(batch.column(1)), batch.column(0).to_numpy()
                 scores = shared.value @ vectors.T
                 best = [_best(ids, s, k) for s in scores]
                 flat = np.concatenate(best)
@@ -155,97 +179,120 @@ def _share_for_recall(rows: DataFrame, grid: Grid, queries: np.ndarray, k: int,
     return float(np.quantile(needed, target)) / grid.counts.sum() if needed else 1.0
 
 
+def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best vectors of each query in each block it visits. Rows come
+    block by block, a block's vectors before its queries, so that only one
+    block and one batch of queries are held."""
+    held, parts = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        block, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        starts = np.flatnonzero(np.diff(block * 2 + asks, prepend=-1))
+        found = []
+        for start, end in zip(starts, [*starts[1:], len(block)]):
+            run = batch.slice(start, end - start)
+            ids, vectors = run.column(2).to_numpy(), _matrix(run.column(3))
+            if block[start] != held:
+                held, parts = block[start], []
+            if not asks[start]:
+                parts.append((ids, vectors, _matrix(run.column(4))[:, 0]))
+            elif parts:
+                parts = [tuple(np.concatenate(p) for p in zip(*parts))]
+                entries, points, column = parts[0]
+                for at in range(0, len(ids), 512):
+                    rough = vectors[at : at + 512] @ points.T
+                    for query, v, cells, near in zip(ids[at:], vectors[at:], run.column(4)[at : at + 512], rough):
+                        inside = np.flatnonzero(np.isin(column, cells.values.to_numpy()))
+                        if len(inside):
+                            found.append((query, *_top_of_block(entries[inside], points[inside], v, near[inside], k)))
+        if found:
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], names=["first", "ids", "scores"])
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = NEIGHBOURS, recall: float = TARGET_RECALL) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product to each
     row of ``queries`` (same columns), as found through the index.
 
     Returns ``query_id``, ``rank`` from 1, the id column and ``score``. A row
     is no neighbour of a query with its own id; ties go to the smaller id.
-    Null, zero or non-finite vectors and those of a rarer length take no part.
-    Of equal vectors only the ``k`` + 1 smallest ids can be neighbours, so only
-    these are indexed. Other columns are ignored.
+    Null, zero or non-finite vectors take no part; a shorter vector counts as
+    zero in the components it lacks. Of equal vectors only the ``k`` + 1
+    smallest ids can be neighbours, so only these are indexed. Other columns
+    are ignored.
     """
     spark = vectors.sparkSession
     schema = "query_id long, rank int, {id} long, score double".format(id=id_col)
-    good = usable(vectors, vector_col).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    length = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
+    good, asked = (
+        usable(df, vector_col).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")) for df in (vectors, queries)
+    )
+    width = good.select(F.size("v").alias("n")).union(asked.select(F.size("v"))).agg(F.max("n")).first()[0]
+    if width is None:
         return spark.createDataFrame([], schema)
-    good = good.filter(F.size("v") == length["n"])
+    width = max(width, 2)
+    good, asked = (df.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), width - F.size("v")))).distinct() for df in (good, asked))
     copies = Window.partitionBy("v").orderBy("id")
-    rows = good.distinct().withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
+    rows = good.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
 
     n = rows.count()
-    pick = lambda df, most, of: df.filter(F.pmod(F.xxhash64("id", F.lit(of)), F.lit(1 << 20)) <= most / max(n, 1) * (1 << 20))
+    if not n:
+        return spark.createDataFrame([], schema)
+    pick = lambda df, most, of: df.filter(F.pmod(F.xxhash64("id", F.lit(of)), F.lit(1 << 20)) <= most / n * (1 << 20))
     sample = _matrix(pick(rows, TRAIN_VECTORS, "train").orderBy("id").toPandas()["v"])
     if not len(sample):
         sample = _matrix(rows.limit(TRAIN_VECTORS).toPandas()["v"])
-    half, k_cells = length["n"] // 2, max(2, round((n / CELL_VECTORS) ** 0.5))
-    grid = Grid(*(fit_centroids(part, k_cells) for part in (sample[:, :half], sample[:, half:])))
+    half, centroids = width // 2, min(MAX_CENTROIDS, max(2, round((n / CELL_VECTORS) ** 0.5)))
+    grid = Grid(*(fit_centroids(part, centroids) for part in (sample[:, :half], sample[:, half:])))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                i, j = grid.cells(_matrix(batch.column(1).to_pylist()))
+                i, j = grid.cells(_matrix(batch.column(1)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(i), pa.array(j)], names=["id", "v", "i", "j"])
 
     indexed = stored(rows.mapInArrow(assign, "id long, v array<double>, i long, j long"), "multi-index")
-    for cell in indexed.groupBy("i", "j").count().collect():
-        grid.counts[cell["i"], cell["j"]] = cell["count"]
+    cells = indexed.groupBy("i", "j").count().toPandas()
+    grid.set_counts(*(cells[c].to_numpy() for c in ("i", "j", "count")))
 
-    asked = usable(queries, vector_col).select(F.col(id_col).cast("long").alias("query_id"), F.col(vector_col).cast("array<double>").alias("v")).filter(F.size("v") == length["n"]).distinct()
-    distinct = asked.groupBy("v").agg(F.min("query_id").alias("id"))
-    n_queries = distinct.count()
-    tried = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) <= RECALL_QUERIES / max(n_queries, 1) * (1 << 20)).toPandas()
+    distinct = stored(asked.groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("members")), "multi-index-queries")
+    n_queries, n_asked = distinct.agg(F.count("*"), F.coalesce(F.sum("members"), F.lit(0))).first()
+    tried = distinct.filter(F.pmod(F.xxhash64("first"), F.lit(1 << 20)) <= RECALL_QUERIES / max(n_queries, 1) * (1 << 20)).toPandas()
     share = _share_for_recall(indexed, grid, _matrix(tried["v"]), k, recall) if len(tried) else 1.0
-    wanted = max(share * grid.counts.sum(), 10 * k)
+    wanted = max(share * n, 10 * k)
     shared = spark.sparkContext.broadcast(grid)
+    entry = "block long, asks int, id long, v array<double>, cells array<long>"
+    names, kinds = ["block", "asks", "id", "v", "cells"], [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64())]
 
-    blocks = np.maximum(1, -(-grid.counts.sum(axis=1) // BLOCK_ROWS))
-    query_blocks = max(1, -(-n_queries // BLOCK_ROWS))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                index, ids = shared.value, batch.column(0).to_numpy()
+                cell = batch.column(2).to_numpy() * index.counts.shape[1] + batch.column(3).to_numpy()
+                first, last = index.first_block[cell], index.last_block[cell]
+                block = first + (ids * 0x9E3779B1 >> 16) % (last - first + 1)
+                columns = [pa.array(block), pa.array(np.zeros(len(ids), np.int32)), batch.column(0), batch.column(1), pa.array(cell[:, None].tolist(), kinds[4])]
+                yield pa.RecordBatch.from_arrays([c.cast(kind) for c, kind in zip(columns, kinds)], names=names)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["i", "block", "part", "id", "v", "cells"]
         for batch in batches:
-            found = []
-            if batch.num_rows:
-                index, points = shared.value, batch.column(0).to_pylist()
-                for v, query, *sides in zip(points, batch.column(1).to_pylist(), *index.distances(_matrix(points))):
-                    for i, cells in index.visited(*sides, wanted).items():
-                        found += [(i, b, query % query_blocks, query, v, cells) for b in range(int(blocks[i]))]
-            if found:
-                kinds = [pa.int64()] * 4 + [pa.list_(pa.float64()), pa.list_(pa.int64())]
+            for at in range(0, batch.num_rows, 256):
+                index, part = shared.value, batch.slice(at, 256)
+                points, found = _matrix(part.column(1)), []
+                for query, v, *sides in zip(part.column(0).to_pylist(), points, *index.distances(points)):
+                    found += [(block, 1, query, v, cells) for block, cells in index.by_block(index.visited(*sides, wanted))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], names=names)
 
-    routed = distinct.select("v", "id").mapInArrow(route, "i long, block long, part long, id long, v array<double>, cells array<long>")
-    block_count = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), (F.col("i") + 1).cast("int"))
-    dealt = indexed.withColumn("block", F.pmod(F.xxhash64("id"), block_count)).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>"))
-    )
-
-    def compare(entries: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(entries) and len(asking):
-            points, ids, column = _matrix(entries["v"]), entries["id"].to_numpy(), entries["j"].to_numpy()
-            for at in range(0, len(asking), 512):
-                part = asking.iloc[at : at + 512]
-                rough = _matrix(part["v"]) @ points.T
-                for query, v, cells, near in zip(part["id"], part["v"], part["cells"], rough):
-                    inside = np.flatnonzero(np.isin(column, cells))
-                    if len(inside):
-                        best, scores = _top_of_block(ids[inside], points[inside], np.asarray(v), near[inside], k + 1)
-                        found.append((query, best, scores))
-        return pd.DataFrame(found, columns=["first", "ids", "scores"])
-
-    keys = ["i", "block", "part"]
-    best = dealt.groupBy(*keys).cogroup(routed.groupBy(*keys)).applyInPandas(compare, "first long, ids array<long>, scores array<double>")
+    tasks = spark.sparkContext.defaultParallelism
+    routed = distinct.select("first", "v").repartition(max(tasks, -(-n_queries // BLOCK_ROWS)), "first").mapInArrow(route, entry)
+    met = indexed.mapInArrow(place, entry).union(routed).repartition(max(tasks, -(-n // BLOCK_ROWS)), "block").sortWithinPartitions("block", "asks")
+    best = met.mapInArrow(lambda batches: _search_blocks(batches, k + 1), "first long, ids array<long>, scores array<double>")
     pairs = F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct((-x["scores"]).alias("s"), x["ids"].alias("id")))
     merged = best.groupBy("first").agg(F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, k + 1).alias("found"))
-    members = asked.join(distinct.withColumnRenamed("id", "first"), "v").select("query_id", "first")
-    own = members.join(merged, "first").withColumn(
-        "found", F.slice(F.filter("found", lambda x: x["id"] != F.col("query_id")), 1, k)
+    own = join_groups(asked, distinct.join(merged, "first"), "v", "members", n_asked).withColumn(
+        "found", F.slice(F.filter("found", lambda x: x["id"] != F.col("id")), 1, k)
     )
-    return own.select("query_id", F.posexplode("found").alias("at", "hit")).select(
+    return own.select(F.col("id").alias("query_id"), F.posexplode("found").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias(id_col), (-F.col("hit.s")).alias("score")
     )
 

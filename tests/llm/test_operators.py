@@ -143,6 +143,29 @@ def test_neighbours_with_equal_and_unusable_vectors(spark):
     assert nearest_neighbours(df.filter("false"), df, k=5).count() == 0
 
 
+def test_neighbours_over_many_blocks(spark, monkeypatch):
+    from tablerecon.llm import multi_index
+
+    monkeypatch.setattr(multi_index, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(multi_index, "MAX_CENTROIDS", 4)
+    random = np.random.default_rng(3)
+    x = random.normal(size=(1500, 6)).astype(np.float32).astype(float)
+    x[:200, 4:] = 0
+    rows = [(i, v.tolist()[: 4 if i < 200 else 6]) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = defaultdict(dict)
+    for r in nearest_neighbours(df, df, k=5).collect():
+        found[r["query_id"]][r["rank"]] = (r["vec_id"], r["score"])
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = 0
+    for q, near in found.items():
+        assert sorted(near) == [1, 2, 3, 4, 5] and len({i for i, _ in near.values()}) == 5
+        assert all(abs(scores[q, i] - s) < 1e-9 for i, s in near.values())
+        hits += len({i for i, _ in near.values()} & set(np.argsort(-scores[q])[:5].tolist()))
+    assert len(found) == 1500 and hits >= 0.9 * 5 * 1500
+
+
 def test_overfull_ranges_and_identical_rows_are_cut(spark, monkeypatch):
     from tablerecon.llm import sharding
 
