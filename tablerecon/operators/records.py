@@ -22,6 +22,11 @@ INSERT, DELETE, REPLACE = "insert", "delete", "replace"
 _EDGE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without Unicode white space at its ends."""
+    return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
 def broken_records(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key whose rows differ between the sides in content or in
     number: the keys, ``expected`` and ``actual`` (the other columns as a
@@ -75,7 +80,7 @@ def same_meaning(left: Column, right: Column, dtype: T.DataType, tolerance: floa
     if is_numeric(dtype):
         return within(left, dtype, right, dtype, tolerance)
     if isinstance(dtype, T.StringType):
-        left, right = (F.upper(F.regexp_replace(c, _EDGE_SPACE, "")) for c in (left, right))
+        left, right = (F.upper(trimmed(c)) for c in (left, right))
         return left.eqNullSafe(right)
     if isinstance(dtype, T.TimestampType):
         return F.unix_millis(left).eqNullSafe(F.unix_millis(right))

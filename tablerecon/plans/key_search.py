@@ -36,19 +36,19 @@ def _distinct_values(rows: DataFrame, sets: list[tuple[str, ...]]) -> list[int]:
     return list(rows.agg(*[F.count_distinct(*_named(s)).alias(f"s{i}") for i, s in enumerate(sets)]).first()) if sets else []
 
 
-def candidate_keys(expected: DataFrame, actual: DataFrame, max_columns: int = 3) -> DataFrame:
+def candidate_keys(expected: DataFrame, actual: DataFrame, max_columns: int = 3, types: tuple[type[T.DataType], ...] = KEY_TYPES) -> DataFrame:
     """All minimal sets of up to ``max_columns`` columns that identify both
     tables: ``key_columns`` in table order and ``width``, their number.
 
     A set identifies a table if no two different rows agree in all its
     columns; repeated rows count as one. Columns come into question if they
-    are in both tables with one type (integer, text, date or timestamp) and
-    hold no null. No such set gives no rows; in an empty pair every single
+    are in both tables with one type (integer or one of ``types``) and hold no
+    null. No such set gives no rows; in an empty pair every single
     column is a key.
     """
-    types = {f.name: f.dataType for f in actual.schema.fields}
+    actual_types = {f.name: f.dataType for f in actual.schema.fields}
     columns = [
-        f.name for f in expected.schema.fields if types.get(f.name) == f.dataType and (is_integral(f.dataType) or isinstance(f.dataType, KEY_TYPES))
+        f.name for f in expected.schema.fields if actual_types.get(f.name) == f.dataType and (is_integral(f.dataType) or isinstance(f.dataType, types))
     ]
     sides = [_distinct_rows(df).select(*_named(columns)).persist(StorageLevel.DISK_ONLY) for df in (expected, actual)]
     try:

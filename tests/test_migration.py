@@ -9,10 +9,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tablerecon.operators.breaks import hot_slices, repair_priorities
 from tablerecon.operators.exact import exact_diff
+from tablerecon.operators.linking import link_records
 from tablerecon.operators.mapping import propose_mapping
 from tablerecon.operators.records import apply_changes, break_causes, change_set
 from tablerecon.plans import validate
+from tablerecon.plans.draft import draft_plan
 from tablerecon.plans.key_search import candidate_keys
 from tablerecon.plans.publish import publish_matching, published_tables
 from tablerecon.plans.register import record_breaks
@@ -198,3 +201,60 @@ def test_only_whole_groups_are_published(spark, scratch):
     published, held = published_tables(spark, path)
     assert sorted(r["id"] for r in published.collect()) == [1, 2, 7]
     assert exact_diff(actual, published.unionByName(held)).isEmpty()
+
+
+def test_hot_slices_leave_out_what_a_wider_one_shows(spark):
+    rows = [("x", i % 2, i % 50 == 0) for i in range(400)] + [(None, 1, i < 20) for i in range(40)] + [("y", 7, i < 20) for i in range(29)]
+    df = spark.createDataFrame(rows, "kind string, rows int, bad boolean")
+    found = {tuple(map(str, r)) for r in hot_slices(df, ["kind", "rows"], "bad").collect()}
+    # 48 of 469 rows fail. The null kind is hot; with rows = 1 it says no more. Kind y has too few rows.
+    assert found == {("['kind']", "None", "None", "40", "20")}
+    assert hot_slices(df.filter("false"), ["kind", "rows"], "bad").count() == 0
+    assert hot_slices(df.filter("not bad"), ["kind", "rows"], "bad").count() == 0
+
+
+def test_best_repairs_need_not_be_nested(spark):
+    failing = [("a",)] * 3 + [("b", "c")] * 5 + [("c",)] * 3 + [()] * 2
+    rows = [(*[c not in f for c in "abcd"], "mismatch" if f else "match") for f in failing] + [(False,) * 4 + ("only_actual",)]
+    df = spark.createDataFrame(rows, "a_equal boolean, b_equal boolean, c_equal boolean, d_equal boolean, status string")
+    assert [tuple(r) for r in repair_priorities(df, list("abcd")).collect()] == [
+        (1, ["a"], 3, 8), (2, ["b", "c"], 8, 3), (3, ["a", "b", "c"], 11, 0)
+    ]
+    assert repair_priorities(df.filter("status = 'match'"), list("abcd")).count() == 0
+
+
+def test_links_equal_all_pairs(spark):
+    pick = random.Random(8)
+    sides = [[(i + 1000 * s, *[pick.choice([None, 1, 2, 3, 4]) for _ in range(4)]) for i in range(60)] for s in (0, 1)]
+    sides[0].append(sides[0][0])
+    e, a = (spark.createDataFrame(rows, "id long, p int, q int, r int, s int") for rows in sides)
+    pairs = {}
+    for x in set(sides[0]):
+        for y in sides[1]:
+            agreeing = sum(v is not None and v == w for v, w in zip(x[1:], y[1:]))
+            if agreeing >= 2:
+                pairs[x[0], y[0]] = agreeing
+    want, done = set(), set()
+    for (x, y), n in pairs.items():
+        if all(m < n for (v, w), m in pairs.items() if (v, w) != (x, y) and (v == x or w == y)):
+            want.add((x, y, n, "linked"))
+            done |= {x, y}
+    touched = {i for pair in pairs for i in pair}
+    for s, rows in enumerate(sides):
+        for i in {r[0] for r in rows} - done:
+            want.add((None if s else i, i if s else None, None, "unclear" if i in touched else "unmatched"))
+    found = [tuple(r) for r in link_records(e, a, "id", [(F.col(c), F.col(c)) for c in "pqrs"], least=2).collect()]
+    assert len(found) == len(want) and set(found) == want and done
+
+
+def test_drafted_plan_runs(spark, scratch):
+    days = [(i // 3, i % 3, "x", dt.date(2025, 1, 1 + i % 28), 0.5 * i) for i in range(30)]
+    schema = "doc int, line int, kind string, day date, amount double"
+    views = {"dr_b_legacy": days, "dr_b_rebuilt": days[:-2] + [(10, 1, "x", dt.date(2025, 1, 3), 1.0)], "dr_a_rebuilt": days}
+    for name, rows in views.items():
+        spark.createDataFrame(rows, schema).createOrReplaceTempView(name)
+    plan = draft_plan(spark, TableResolver(spark), views, f"{scratch}/plan")
+    found = [(r["step"], r["table_name"], r["expected_table"], r["key_columns"], r["enabled"]) for r in plan.orderBy("step").collect()]
+    assert found == [(1, "dr_a", None, None, False), (2, "dr_b", "dr_b_legacy", ["doc", "line"], True)]
+    report = validate.validate_tables(spark, TableResolver(spark), plan, "draft", default_tolerance=0.01)
+    assert {r["step"] for r in report.collect()} == {2}
