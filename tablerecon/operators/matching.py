@@ -10,8 +10,9 @@ Plan: rows are reduced map-side to distinct (group, match values, measure
 values, side) with a copy count, so repeated rows cost nothing. Rows can only
 pair when their match values are equal, so each (group, match values) is an
 independent component; components are solved in parallel by
-``applyInPandas`` as a max-flow problem (copies are capacities), and the
-matched counts are summed per group. Only the component's distinct values
+``applyInPandas``, by one sweep where rows differ in a single measure and as a
+max-flow problem otherwise (copies are capacities), and the matched counts are
+summed per group. Only the component's distinct values
 reach Python.
 """
 
@@ -280,13 +281,50 @@ def max_matching(
                         out.append((i, j))
         return out
 
+    def sweep(part: pd.DataFrame) -> int | None:
+        """The matching of a part whose rows differ in one measure at most;
+        None otherwise. Going up both sorted sides and pairing whatever fits
+        is best there, without a list of the pairs that could be."""
+        columns = [[f"__n{i}", f"__x{i}", f"__v{i}"] for i in range(len(specs))]
+        varying = [i for i, c in enumerate(columns) if len(part[c].drop_duplicates()) > 1]
+        if len(varying) > 1 or not specs:
+            return None
+        i = varying[0] if varying else 0
+        sides = []
+        for side in (0, 1):
+            rows = part[part[SIDE] == side]
+            # NaN and null pair among themselves only, so they follow the numbers.
+            values = [(2, 0) if n else (1, 0) if x else (0, v) for n, x, v in zip(*(rows[c] for c in columns[i]))]
+            sides.append(sorted(zip(values, map(int, rows["__c"]))))
+        (left, right), bound, matched = sides, specs[i][1], 0
+        at, to = 0, 0
+        free = [left[0][1] if left else 0, right[0][1] if right else 0]
+        while at < len(left) and to < len(right):
+            a, b = left[at][0], right[to][0]
+            if a == b or (a[0] == b[0] and abs(a[1] - b[1]) <= bound):
+                paired = min(free)
+                matched += paired
+                free = [free[0] - paired, free[1] - paired]
+                done = [not free[0], not free[1]]
+            else:
+                done = [a < b, b < a]
+            if done[0]:
+                at += 1
+                free[0] = left[at][1] if at < len(left) else 0
+            if done[1]:
+                to += 1
+                free[1] = right[to][1] if to < len(right) else 0
+        return matched
+
     def solve_many(pdf: pd.DataFrame) -> pd.DataFrame:
         out_g, out_m = [], []
         for _, part in pdf.groupby(names, dropna=False, sort=False):
-            e = part[part[SIDE] == 0].to_dict("records")
-            a = part[part[SIDE] == 1].to_dict("records")
-            edges = candidate_edges(e, a, list(range(len(e))), list(range(len(a))), 0)
-            m = _max_flow([int(x["__c"]) for x in e], [int(y["__c"]) for y in a], edges) if edges else 0
+            m = sweep(part)
+            if m is None:
+                e = part[part[SIDE] == 0].to_dict("records")
+                a = part[part[SIDE] == 1].to_dict("records")
+                edges = candidate_edges(e, a, list(range(len(e))), list(range(len(a))), 0)
+                m = _max_flow([int(x["__c"]) for x in e], [int(y["__c"]) for y in a], edges) if edges else 0
             out_g.append(part["__g"].iloc[0])
             out_m.append(int(m))
         return pd.DataFrame({"__g": out_g, "__matched": out_m})

@@ -55,3 +55,21 @@ def test_matches_brute_force(spark, seed):
         ej = [r for r in e if r[0] == j]
         aj = [r for r in a if r[0] == j]
         assert got[j] == (len(ej), len(aj), brute(ej, aj)), j
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_one_differing_measure_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    values = [1.0, 1.004, 1.012, 1.02, 1.03, float("nan"), None, float("inf")]
+    e, a = ([(f"J{j}", 1, Decimal("1.00"), rng.choice(values)) for j in range(12) for _ in range(rng.randint(1, 5))] for _ in "ea")
+    found = max_matching(spark.createDataFrame(e, SCHEMA), spark.createDataFrame(a, SCHEMA), "j", ["acct"], ["amt", "base"]).collect()
+    assert {r["j"]: r["matched"] for r in found} == {f"J{j}": brute([r for r in e if r[0] == f"J{j}"], [r for r in a if r[0] == f"J{j}"]) for j in range(12)}
+
+
+def test_many_close_values_in_one_part(spark):
+    # About 450 million pairs are within tolerance.
+    amounts = spark.range(50_000).selectExpr("'J' AS j", "1L AS acct", "CAST(1 AS DECIMAL(18,2)) AS amt", "id * 1e-7D AS base")
+    shifted = amounts.selectExpr("j", "acct", "amt", "base + 0.012D AS base")
+    row = max_matching(amounts, shifted, "j", ["acct"], ["amt", "base"]).first()
+    # The lowest 20,000 values have no partner, give or take rounding at the bound.
+    assert (row["expected_rows"], row["actual_rows"]) == (50_000, 50_000) and abs(row["matched"] - 30_000) <= 1
