@@ -78,7 +78,7 @@ def _calibrate(sums: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
 
 
 def train_machine(
-    buckets: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 16, rate: float = 0.2, decay: float = 1e-4, pair_decay: float = 1e-2, seed: int = 3
+    buckets: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 16, rate: float = 0.4, decay: float = 1e-4, pair_decay: float = 1e-2, seed: int = 3
 ) -> FactorizationMachine:
     """Fit by Adagrad on the weighted logistic loss, over all buckets.
 
